@@ -186,3 +186,18 @@ def price_spread(trades: DataFrame, duration: str = ARBITRAGE_WINDOW) -> DataFra
     return bars.select("standard_symbol", *flatten_window(), "min_price", "max_price", "avg_price", "num_quotes",
                        spread.alias("spread"),
                        (F.try_divide(spread, F.col("min_price")) * F.lit(100.0)).alias("spread_percent"))
+
+
+def trade_size_quantiles(trades: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+                         accuracy: int = 10_000) -> DataFrame:
+    """Approximate daily quantiles of trade size per symbol and exchange (UTC days).
+
+    ``percentile_approx`` returns sizes that occur in the group, with rank
+    error ``1 / accuracy``, from mergeable per-partition sketches.
+    """
+    q = F.percentile_approx("volume", list(quantiles), accuracy)
+    names = [f"p{round(x * 100):d}_volume" for x in quantiles]
+    return (_timed(trades).groupBy(F.to_date("event_time").alias("day"), "standard_symbol", "exchange")
+            .agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
+            .select("day", "standard_symbol", "exchange", "trades",
+                    *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))

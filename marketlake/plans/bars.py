@@ -52,3 +52,8 @@ def volume_all_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-second cross-exchange price range per symbol."""
     return bars.price_spread(silver_trade_rows(spark, tables_dir))
+
+
+def trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile trade size per symbol and exchange."""
+    return bars.trade_size_quantiles(silver_trade_rows(spark, tables_dir))
