@@ -1,8 +1,7 @@
 """DuckDB statements that state what some jobs return, used to test them.
 
-Each ``<job>.sql`` runs over views named after the input tables.  The token
-``{{silver_trades}}`` stands for the shared Silver-trades definition in
-``silver_trades_cte.sql``.
+Each ``<job>.sql`` runs over views named after the input tables.  A token
+``{{name}}`` stands for the shared common-table expressions in ``name_cte.sql``.
 """
 
 from __future__ import annotations
@@ -13,9 +12,11 @@ from importlib import resources
 def load_sql(name: str) -> str:
     """The test statement of job ``name``."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    if "{{silver_trades}}" in text:
-        cte = resources.files(__package__).joinpath("silver_trades_cte.sql").read_text().strip()
-        text = text.replace("{{silver_trades}}", cte)
+    while "{{" in text:
+        start = text.index("{{")
+        part = text[start + 2:text.index("}}", start)]
+        cte = resources.files(__package__).joinpath(f"{part}_cte.sql").read_text().strip()
+        text = text.replace("{{" + part + "}}", cte)
     return text
 
 
