@@ -58,6 +58,3 @@ TOPIC_BY_TYPE = {
     "spread": "raw-ticker",
 }
 DEFAULT_TOPIC = "raw-trades"
-
-# Largest lookup table (aliases, fees, rates) that is shipped to every task.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000

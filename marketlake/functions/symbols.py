@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.session import bounded_broadcast
 
 _EX = "_alias_exchange"
 _SYM = "_alias_symbol"
@@ -36,9 +35,11 @@ def with_standard_symbol(df: DataFrame, aliases: DataFrame, symbol_col: str = "s
 
     Matches the exchange exactly and the upper-cased symbol; a miss keeps the
     symbol as written; ``''`` gives NULL on exchanges that have aliases.  The
-    alias table is broadcast after a size check, so the feed is never shuffled.
+    alias table is a lookup of a few rows per listed spelling; Spark
+    broadcasts it while its size stays under the broadcast threshold, so the
+    feed is not shuffled, and falls back to a shuffle join if it ever grows.
     """
-    lookup = bounded_broadcast(alias_lookup(aliases))
+    lookup = alias_lookup(aliases)
     sym = F.col(symbol_col)
     joined = df.join(lookup, (F.col("exchange") == F.col(_EX)) & (F.upper(sym) == F.col(_SYM)), "left")
     standard = (F.when(sym.isNull(), F.lit(None).cast("string"))
@@ -50,7 +51,7 @@ def with_standard_symbol(df: DataFrame, aliases: DataFrame, symbol_col: str = "s
 def with_alias_match(df: DataFrame, aliases: DataFrame, symbol_col: str = "symbol",
                      out_col: str = "has_alias") -> DataFrame:
     """Add a boolean telling whether the alias table knows the row's spelling."""
-    lookup = bounded_broadcast(alias_lookup(aliases, blank_rule=False).select(_EX, _SYM))
+    lookup = alias_lookup(aliases, blank_rule=False).select(_EX, _SYM)
     joined = df.join(lookup, (F.col("exchange") == F.col(_EX)) & (F.upper(F.col(symbol_col)) == F.col(_SYM)), "left")
     return joined.withColumn(out_col, F.col(_SYM).isNotNull()).drop(_EX, _SYM)
 

@@ -15,7 +15,6 @@ from marketlake.config import (ARBITRAGE_MIN_VOLUME, ARBITRAGE_THRESHOLD_PERCENT
                                DEFAULT_TAKER_FEE_PERCENT, DEFAULT_WITHDRAWAL_FEE, EXECUTE_PROFIT_PERCENT,
                                MIN_LIQUIDITY_SCORE)
 from marketlake.functions.times import flatten_window
-from marketlake.session import bounded_broadcast
 
 
 def best_price_windows(trades: DataFrame, duration: str = ARBITRAGE_WINDOW) -> DataFrame:
@@ -61,8 +60,13 @@ def cross_exchange_legs(best: DataFrame) -> DataFrame:
 
 
 def fee_lookup(fees: DataFrame) -> DataFrame:
-    """Fee rows keyed by exchange, checked small and marked for broadcast."""
-    return bounded_broadcast(fees.select("exchange", "taker", "withdrawal").dropDuplicates(["exchange"]))
+    """Fee rows keyed by exchange (one row each).
+
+    Joins against it are left to Spark's size check: it is broadcast while
+    the planner's estimate stays under ``spark.sql.autoBroadcastJoinThreshold``
+    (or AQE measures it small), and shuffle-joined otherwise.
+    """
+    return fees.select("exchange", "taker", "withdrawal").dropDuplicates(["exchange"])
 
 
 def with_fees(legs: DataFrame, fees: DataFrame, default_taker: float = DEFAULT_TAKER_FEE_PERCENT,

@@ -15,7 +15,6 @@ from marketlake.config import TRACKED_PAIRS
 from marketlake.functions.scores import quality_score
 from marketlake.functions.symbols import base_currency, quote_currency, with_alias_match, with_standard_symbol
 from marketlake.functions.times import millis_to_timestamp
-from marketlake.session import bounded_broadcast
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
@@ -125,9 +124,8 @@ def with_price_usd(df: DataFrame, rates: DataFrame, quote_col: str = "quote_curr
     ``USD`` uses 1 when the rate table has no USD row; a missing rate, a NULL
     rate or a NULL quote currency gives NULL.
     """
-    lookup = bounded_broadcast(
-        rates.select(F.col("quote_currency").alias("_rate_ccy"), F.col("usd_rate").alias("_rate"))
-        .dropDuplicates(["_rate_ccy"]))
+    lookup = (rates.select(F.col("quote_currency").alias("_rate_ccy"), F.col("usd_rate").alias("_rate"))
+              .dropDuplicates(["_rate_ccy"]))
     joined = df.join(lookup, F.col(quote_col) == F.col("_rate_ccy"), "left")
     rate = (F.when(F.col("_rate_ccy").isNotNull(), F.col("_rate"))
             .when(F.col(quote_col) == "USD", F.lit(1.0)))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import OUTLIER_STD_THRESHOLD
-from marketlake.session import ensure_checkpoint_dir
+from marketlake.session import new_work_dir
 
 
 def price_outliers(trades: DataFrame, k: float = OUTLIER_STD_THRESHOLD, column: str = "price") -> DataFrame:
@@ -50,41 +50,79 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
                           column: str = "price", max_rounds: int = 1000) -> DataFrame:
     """Iterative ``k``-sigma clipping per group until a round flags nothing.
 
-    Each round computes mean and sample deviation over the group's unflagged
-    rows (one partial aggregate for all groups at once), flags the unflagged
-    rows beyond ``k`` deviations, and counts the rounds that flagged
-    something per group.  A group stops when a round flags nothing or its
-    deviation is NULL or 0.  The loop runs until no group flags anything;
-    each round's state is checkpointed to the shared checkpoint folder, so
-    the plan does not grow with the number of rounds.  ``max_rounds`` only
-    guards against a runaway loop: it raises rather than return a partial answer.
+    Round ``r`` takes the mean and sample deviation of the group's rows not
+    yet flagged and flags those beyond ``k`` deviations.  A row is therefore
+    unflagged exactly when it lies within ``k`` deviations of every round's
+    mean, so the state is one small row per group holding the list of
+    (mean, deviation) pairs so far; the trade rows are scanned each round
+    but never rewritten.  Each round is one aggregate over the rows joined
+    with that group table:
+
+    * ``n`` rows still unflagged, and their mean and deviation;
+    * if ``n`` fell since the previous round, that round flagged something:
+      count it, and add the new pair if its deviation is positive;
+    * otherwise (or with a NULL or zero deviation) the group is settled.
+
+    The input is written once to a work folder under the shared checkpoint
+    folder, and the group table is written there every round, so each round
+    scans only the key and value columns and plans stay short however many
+    rounds run.  ``max_rounds``
+    guards against a runaway loop by raising, never by returning a partial
+    answer.  Output: the input rows with ``is_outlier`` and ``rounds`` (the
+    number of rounds that flagged at least one row of the group).
     """
     keys = list(by)
     spark = trades.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = trades.withColumns({"is_outlier": F.lit(False), "_gid": F.struct(*keys)})
-    rounds = state.select("_gid").distinct().withColumns({"rounds": F.lit(0), "_active": F.lit(True)})
-    state = state.checkpoint()
-    rounds = rounds.checkpoint()
+    work = new_work_dir(spark, "outlier_rounds")
+    trades.write.parquet(f"{work}/input")
+    trades = spark.read.parquet(f"{work}/input")
     x = F.col(column)
-    for _ in range(max_rounds):
-        stats = (state.where(~F.col("is_outlier")).groupBy("_gid")
-                 .agg(F.avg(column).alias("_mean"), F.stddev_samp(column).alias("_sd")))
-        live = stats.join(rounds.where("_active").select("_gid"), "_gid", "left_semi")
-        marked = state.join(live, "_gid", "left").withColumn(
-            "_new", F.coalesce(~F.col("is_outlier") & (F.col("_sd") > 0)
-                               & (F.abs(x - F.col("_mean")) > F.lit(k) * F.col("_sd")), F.lit(False)))
-        flagged = marked.where("_new").groupBy("_gid").agg(F.count(F.lit(1)).alias("_hits"))
-        new_rounds = (rounds.join(flagged, "_gid", "left")
-                      .withColumns({"rounds": F.col("rounds") + F.when(F.col("_hits") > 0, 1).otherwise(0),
-                                    "_active": F.col("_hits") > 0})
-                      .withColumn("_active", F.coalesce("_active", F.lit(False)))
-                      .drop("_hits")).checkpoint()
-        state = (marked.withColumn("is_outlier", F.col("is_outlier") | F.col("_new"))
-                 .drop("_mean", "_sd", "_new")).checkpoint()
-        rounds = new_rounds
-        if rounds.where("_active").limit(1).count() == 0:
+    pair = "struct<mean:double,sd:double>"
+    groups = (trades.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_prev"))
+              .withColumns({"_n_prev": F.lit(None).cast("bigint"),
+                            "_pairs": F.array().cast(f"array<{pair}>"),
+                            "rounds": F.lit(0), "_active": F.lit(True)}))
+    groups.write.parquet(f"{work}/groups-0")
+    groups = spark.read.parquet(f"{work}/groups-0")
+
+    def matches(g: DataFrame):
+        cond = None
+        for c in keys:
+            term = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+            cond = term if cond is None else cond & term
+        return g.select(*[F.col(c).alias(f"_g_{c}") for c in keys], *[c for c in g.columns if c not in keys]), cond
+
+    def clipped(pairs: Column) -> Column:
+        return F.exists(pairs, lambda p: F.abs(x - p["mean"]) > F.lit(k) * p["sd"])
+
+    for i in range(1, max_rounds + 1):
+        active, cond = matches(groups.where("_active"))
+        joined = trades.join(active, cond).withColumn("_kept", F.when(~clipped(F.col("_pairs")), x))
+        stats = joined.groupBy(*[f"_g_{c}" for c in keys]).agg(
+            F.count("_kept").alias("_n"), F.avg("_kept").alias("_mean"), F.stddev_samp("_kept").alias("_sd"))
+        stats = stats.select(*[F.col(f"_g_{c}").alias(f"_s_{c}") for c in keys], "_n", "_mean", "_sd")
+        scond = None
+        for c in keys:
+            term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+            scond = term if scond is None else scond & term
+        step = groups.join(stats, scond, "left")
+        flagged_before = F.col("_n_prev").isNotNull() & (F.col("_n") < F.col("_n_prev"))
+        first = F.col("_n_prev").isNull()
+        goes_on = F.col("_active") & (first | flagged_before) & (F.col("_sd") > 0)
+        new_pair = F.struct(F.col("_mean").alias("mean"), F.col("_sd").alias("sd"))
+        groups = step.select(
+            *keys,
+            F.when(F.col("_active"), F.col("_n")).otherwise(F.col("_n_prev")).alias("_n_prev"),
+            F.when(goes_on, F.concat(F.col("_pairs"), F.array(new_pair))).otherwise(F.col("_pairs")).alias("_pairs"),
+            (F.col("rounds") + F.when(F.col("_active") & flagged_before, 1).otherwise(0)).alias("rounds"),
+            F.coalesce(goes_on, F.lit(False)).alias("_active"))
+        groups.write.parquet(f"{work}/groups-{i}")
+        groups = spark.read.parquet(f"{work}/groups-{i}")
+        if groups.where("_active").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"outlier clipping did not settle within {max_rounds} rounds")
-    return state.join(rounds.select("_gid", "rounds"), "_gid", "left").drop("_gid")
+    final, cond = matches(groups.select(*keys, "_pairs", "rounds"))
+    out = trades.join(final, cond, "left")
+    return (out.withColumn("is_outlier", F.coalesce(clipped(F.col("_pairs")), F.lit(False)))
+            .drop("_pairs", *[f"_g_{c}" for c in keys]))

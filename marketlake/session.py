@@ -1,14 +1,11 @@
-"""Session-level helpers: work folders and bounded broadcasts."""
+"""Session-level helpers: shared work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from marketlake.config import LOOKUP_BROADCAST_MAX_ROWS
+from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,17 +36,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/marketlake/rdd-checkpoints")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast only if it is proven small.
-
-    Counts at most ``max_rows + 1`` rows.  A larger table is returned
-    unchanged, so the join falls back to a shuffle join (which AQE may still
-    turn into a broadcast from runtime sizes).
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
