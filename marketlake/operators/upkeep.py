@@ -45,7 +45,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], updates: d
 
     ``updates`` maps target columns to expressions over source columns
     (``src.<col>``) and target columns (``tgt.<col>``); ``inserts`` maps the
-    columns of inserted rows (default: same as ``updates`` plus the keys).
+    columns of inserted rows (default: same-named source columns, then ``updates``).
     An empty ``updates`` leaves matches unchanged; ``inserts={}`` inserts
     nothing.  Two source rows for one target key raise
     ``ConflictingSourceRows``.  Adds ``origin``: updated, kept or inserted.
@@ -68,7 +68,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], updates: d
         side, _, col = e.partition(".")
         return F.col(f"`{side}.{col}`")
 
-    insert_map = dict(inserts) if inserts is not None else {**{k: f"src.{k}" for k in keys}, **updates}
+    same_named = {c: f"src.{c}" for c in target.columns if c in source.columns}
+    insert_map = dict(inserts) if inserts is not None else {**same_named, **updates}
     matched = F.col("_in_tgt").isNotNull() & F.col("_in_src").isNotNull()
     only_src = F.col("_in_tgt").isNull()
     out = []
