@@ -37,3 +37,29 @@ def iso_text(ts: Column) -> Column:
 def flatten_window(window_col: str = "window") -> list[Column]:
     """``window_start`` and ``window_end`` from a ``window`` struct column."""
     return [F.col(f"{window_col}.start").alias("window_start"), F.col(f"{window_col}.end").alias("window_end")]
+
+
+_UNIT_SECONDS = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def interval_micros(text: str) -> int:
+    """Microseconds in a duration such as ``"30 seconds"`` or ``"1 hour"``."""
+    amount, unit = text.split()
+    return int(round(float(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")] * 1_000_000))
+
+
+def window_spans(event_time: Column, duration: str, slide: str | None, label: str) -> Column:
+    """Every epoch-aligned window ``[start, end)`` of one setting holding ``event_time``.
+
+    An array of ``struct(label, start, end)`` in epoch microseconds, the same
+    windows as Spark's ``window(event_time, duration, slide)``.
+    """
+    d_us = interval_micros(duration)
+    s_us = interval_micros(slide or duration)
+    t = F.unix_micros(event_time)
+    last = t - F.pmod(t, F.lit(s_us))
+    count = -(-d_us // s_us)
+    spans = F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")),
+                        lambda k: F.struct(F.lit(label).alias("label"), (last - k * s_us).alias("start"),
+                                           (last - k * s_us + d_us).alias("end")))
+    return F.filter(spans, lambda w: t < w["end"])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_WINDOW, MULTI_WINDOWS
-from marketlake.functions.times import flatten_window
+from marketlake.functions.times import flatten_window, window_spans
 
 
 def _window(duration: str, slide: str | None) -> Column:
@@ -36,6 +36,23 @@ VWAP_COLUMNS = ["standard_symbol", "exchange", "window_start", "window_end", "wi
                 "total_volume", "total_value", "num_trades", "min_price", "max_price", "avg_price", "std_dev_price"]
 
 
+def _vwap_aggregates() -> list[Column]:
+    return [F.sum("volume").alias("total_volume"),
+            F.sum(F.col("price") * F.col("volume")).alias("total_value"),
+            F.count("volume").alias("num_trades"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.avg("price").alias("avg_price"),
+            F.stddev_samp("price").alias("std_dev_price")]
+
+
+def _vwap_columns(bars: DataFrame, label: Column) -> DataFrame:
+    return bars.where(F.col("num_trades") > 0).select(
+        "standard_symbol", "exchange", *flatten_window(), label.alias("window_duration"),
+        F.try_divide(F.col("total_value"), F.col("total_volume")).alias("vwap"),
+        "total_volume", "total_value", "num_trades", "min_price", "max_price", "avg_price", "std_dev_price")
+
+
 def vwap_bars(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None = None,
               label: str | None = None) -> DataFrame:
     """Per window, symbol and exchange: VWAP, volume, value, count and price statistics.
@@ -45,19 +62,23 @@ def vwap_bars(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None =
     """
     bars = (_timed(trades)
             .groupBy(_window(duration, slide).alias("window"), "standard_symbol", "exchange")
-            .agg(F.sum("volume").alias("total_volume"),
-                 F.sum(F.col("price") * F.col("volume")).alias("total_value"),
-                 F.count("volume").alias("num_trades"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"),
-                 F.avg("price").alias("avg_price"),
-                 F.stddev_samp("price").alias("std_dev_price"))
-            .where(F.col("num_trades") > 0))
-    return bars.select(
-        "standard_symbol", "exchange", *flatten_window(),
-        F.lit(label or duration).alias("window_duration"),
-        F.try_divide(F.col("total_value"), F.col("total_volume")).alias("vwap"),
-        "total_volume", "total_value", "num_trades", "min_price", "max_price", "avg_price", "std_dev_price")
+            .agg(*_vwap_aggregates()))
+    return _vwap_columns(bars, F.lit(label or duration))
+
+
+def multi_windowed(trades: DataFrame, windows: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Each timed trade once per window of every (length, slide, label) setting.
+
+    Adds ``window_duration`` (the label) and a ``window`` struct, so that one
+    aggregate serves all settings in a single pass and a single shuffle.
+    Batch only: a stream needs Spark's event-time ``window`` for its watermark.
+    """
+    spans = F.concat(*[window_spans(F.col("event_time"), d, s, label) for d, s, label in windows])
+    return (_timed(trades).select("*", F.explode(spans).alias("_w"))
+            .withColumns({"window_duration": F.col("_w.label"),
+                          "window": F.struct(F.timestamp_micros(F.col("_w.start")).alias("start"),
+                                             F.timestamp_micros(F.col("_w.end")).alias("end"))})
+            .drop("_w"))
 
 
 def _check_settings(windows: Sequence[tuple[str, str, str]]) -> None:
@@ -66,19 +87,32 @@ def _check_settings(windows: Sequence[tuple[str, str, str]]) -> None:
 
 
 def vwap_multi_window(trades: DataFrame, windows: Sequence[tuple[str, str, str]] = MULTI_WINDOWS) -> DataFrame:
-    """VWAP bars for several (length, slide, label) settings, as one union."""
+    """VWAP bars for several (length, slide, label) settings, as one result.
+
+    A batch input is aggregated once over all settings' windows; a stream
+    gets one event-time aggregate per setting, combined with a union.
+    """
     _check_settings(windows)
-    parts = [vwap_bars(trades, d, s, label) for d, s, label in windows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if trades.isStreaming:
+        parts = [vwap_bars(trades, d, s, label) for d, s, label in windows]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    bars = multi_windowed(trades, windows).groupBy("window", "window_duration", "standard_symbol", "exchange").agg(
+        *_vwap_aggregates())
+    return _vwap_columns(bars, F.col("window_duration"))
 
 
 def _side_volume(side: str) -> Column:
     return F.sum(F.when(F.col("side") == side, F.col("volume")).otherwise(F.lit(0.0)))
 
 
+def _volume_aggregates() -> list[Column]:
+    return [F.sum("volume").alias("total_volume"), _side_volume("buy").alias("buy_volume"),
+            _side_volume("sell").alias("sell_volume"), F.count("volume").alias("num_trades")]
+
+
 def volume_windows(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None = None) -> DataFrame:
     """Per window, symbol and exchange: total, buy and sell volume and trade count.
 
@@ -87,10 +121,7 @@ def volume_windows(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | N
     """
     return (_timed(trades)
             .groupBy(_window(duration, slide).alias("window"), "standard_symbol", "exchange")
-            .agg(F.sum("volume").alias("total_volume"),
-                 _side_volume("buy").alias("buy_volume"),
-                 _side_volume("sell").alias("sell_volume"),
-                 F.count("volume").alias("num_trades"))
+            .agg(*_volume_aggregates())
             .where(F.col("num_trades") > 0))
 
 
@@ -102,7 +133,7 @@ def volume_by_side(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | N
         "total_volume", "buy_volume", "sell_volume", "num_trades")
 
 
-def with_share_and_rank(volume: DataFrame) -> DataFrame:
+def with_share_and_rank(volume: DataFrame, keys: Sequence[str] = ("window",)) -> DataFrame:
     """Market share and dense volume rank of each exchange within its window and symbol.
 
     Built from aggregates only (no analytic window), so it also runs on an
@@ -111,14 +142,15 @@ def with_share_and_rank(volume: DataFrame) -> DataFrame:
     ``exchange_market_share`` is 0 unless the symbol's volume is positive.
     """
     legs = F.struct("exchange", "total_volume", "buy_volume", "sell_volume", "num_trades")
-    grouped = (volume.groupBy("window", "standard_symbol")
+    keys = list(keys)
+    grouped = (volume.groupBy(*keys, "standard_symbol")
                .agg(F.sum("total_volume").alias("symbol_volume"), F.collect_list(legs).alias("legs")))
     ranks = F.sort_array(F.array_distinct(F.col("legs.total_volume")), asc=False)
-    exploded = grouped.select("window", "standard_symbol", "symbol_volume", ranks.alias("_ranks"),
+    exploded = grouped.select(*keys, "standard_symbol", "symbol_volume", ranks.alias("_ranks"),
                               F.explode("legs").alias("leg")).select(
-        "window", "standard_symbol", "symbol_volume", "_ranks", "leg.*")
+        *keys, "standard_symbol", "symbol_volume", "_ranks", "leg.*")
     return exploded.select(
-        "window", "standard_symbol", "exchange", "total_volume", "buy_volume", "sell_volume", "num_trades",
+        *keys, "standard_symbol", "exchange", "total_volume", "buy_volume", "sell_volume", "num_trades",
         "symbol_volume",
         F.when(F.col("symbol_volume") > 0, F.lit(100.0) * F.col("total_volume") / F.col("symbol_volume"))
         .otherwise(F.lit(0.0)).alias("exchange_market_share"),
@@ -150,13 +182,23 @@ def volume_bars(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None
 
 
 def volume_multi_window(trades: DataFrame, windows: Sequence[tuple[str, str, str]] = MULTI_WINDOWS) -> DataFrame:
-    """Gold volume records for several (length, slide, label) settings, as one union."""
+    """Gold volume records for several (length, slide, label) settings, as one result.
+
+    Batch input: one aggregate over all settings' windows; a stream: one
+    chain per setting, combined with a union.
+    """
     _check_settings(windows)
-    parts = [volume_bars(trades, d, s, label) for d, s, label in windows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if trades.isStreaming:
+        parts = [volume_bars(trades, d, s, label) for d, s, label in windows]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    volume = (multi_windowed(trades, windows).groupBy("window", "window_duration", "standard_symbol", "exchange")
+              .agg(*_volume_aggregates()))
+    return with_share_and_rank(volume, ["window", "window_duration"]).select(
+        "standard_symbol", "exchange", *flatten_window(), "window_duration", "total_volume", "buy_volume",
+        "sell_volume", "num_trades", "exchange_market_share", "volume_rank")
 
 
 def volume_all_exchanges(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None = None) -> DataFrame:
@@ -166,10 +208,8 @@ def volume_all_exchanges(trades: DataFrame, duration: str = BAR_WINDOW, slide: s
     grouping sets in one aggregate (partial aggregation keeps hot symbols cheap).
     """
     timed = _timed(trades).withColumn("window", _window(duration, slide))
-    sums = [F.sum("volume").alias("total_volume"), _side_volume("buy").alias("buy_volume"),
-            _side_volume("sell").alias("sell_volume"), F.count("volume").alias("num_trades")]
     bars = timed.groupingSets([["window", "standard_symbol", "exchange"], ["window", "standard_symbol"]],
-                              "window", "standard_symbol", "exchange").agg(*sums)
+                              "window", "standard_symbol", "exchange").agg(*_volume_aggregates())
     return bars.select("standard_symbol", "exchange", *flatten_window(), "total_volume", "buy_volume",
                        "sell_volume", "num_trades")
 

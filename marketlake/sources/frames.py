@@ -86,17 +86,16 @@ def _received_ms() -> Column:
     return timestamp_to_millis("received_at")
 
 
-TRADE_FRAME_COLUMNS = ["exchange", "symbol", "price", "volume", "timestamp", "side", "trade_id", "position",
-                       "received_at"]
+def data_entries() -> Column:
+    """What one decoded row is made of: each trade of a kraken trade frame, else the whole frame."""
+    kraken_trades = (F.col("exchange") == "kraken") & (F.col("type") == "trade")
+    return F.when(kraken_trades, _get("_v", "$[1]", "array<variant>")).otherwise(F.array(F.col("_v")))
 
 
-def _trade_rows(parsed: DataFrame) -> DataFrame:
+def trade_fields(e: Column) -> dict[str, Column]:
+    """Trade columns decoded from entry ``e`` of a trade frame."""
     ex = F.col("exchange")
     kraken = ex == "kraken"
-    entries = F.when(kraken, _get("_v", "$[1]", "array<variant>")).otherwise(F.array(F.col("_v")))
-    rows = (parsed.where(F.col("type") == "trade")
-            .select("exchange", "received_at", "frame", "_v", F.posexplode(entries).alias("position", "_e")))
-    e = F.col("_e")
     price = (F.when(kraken, _get(e, "$[0]", "double")).when(ex == "binance", _get(e, "$.data.p", "double"))
              .otherwise(_get(e, "$.price", "double")))
     volume = (F.when(kraken, _get(e, "$[1]", "double")).when(ex == "binance", _get(e, "$.data.q", "double"))
@@ -112,10 +111,24 @@ def _trade_rows(parsed: DataFrame) -> DataFrame:
                 .otherwise(_get(e, "$.trade_id", "bigint")))
     symbol = (F.when(kraken, _get("_v", "$[3]")).when(ex == "binance", F.upper(_get(e, "$.data.s")))
               .otherwise(_get(e, "$.product_id")))
-    return rows.select("exchange", symbol.alias("symbol"), price.alias("price"), volume.alias("volume"),
-                       F.coalesce(event_ms, _received_ms()).alias("timestamp"), side.alias("side"),
-                       trade_id.alias("trade_id"), F.col("position").cast("int").alias("position"),
-                       "received_at", "frame")
+    return {"symbol": symbol, "price": price, "volume": volume,
+            "timestamp": F.coalesce(event_ms, _received_ms()), "side": side, "trade_id": trade_id,
+            "position": F.col("position").cast("int")}
+
+
+TRADE_FRAME_COLUMNS = ["exchange", "symbol", "price", "volume", "timestamp", "side", "trade_id", "position",
+                       "received_at"]
+
+
+def _exploded(parsed: DataFrame) -> DataFrame:
+    return parsed.select("exchange", "received_at", "frame", "type", "_v",
+                         F.posexplode(data_entries()).alias("position", "_e"))
+
+
+def _trade_rows(parsed: DataFrame) -> DataFrame:
+    rows = _exploded(parsed.where(F.col("type") == "trade"))
+    fields = trade_fields(F.col("_e"))
+    return rows.select("exchange", *[c.alias(n) for n, c in fields.items()], "received_at", "frame")
 
 
 def decode_trade_frames(frames: DataFrame) -> DataFrame:
@@ -142,12 +155,9 @@ def _changes(changes: Column, side: str) -> Column:
                                                   _get(c, "$[2]", "double").alias("volume")))
 
 
-BOOK_FRAME_COLUMNS = ["exchange", "symbol", "bids", "asks", "timestamp", "snapshot", "last_update_id", "received_at"]
-
-
-def _book_rows(parsed: DataFrame) -> DataFrame:
+def book_fields() -> dict[str, Column]:
+    """Book columns decoded from a depth, snapshot or update frame."""
     ex = F.col("exchange")
-    books = parsed.where(F.col("type") == "orderbook")
     cb_type = _get("_v", "$.type")
     kd = _get("_v", "$[1]", "variant")
     k_update = _get(kd, "$.b", "variant").isNotNull() | _get(kd, "$.a", "variant").isNotNull()
@@ -167,12 +177,24 @@ def _book_rows(parsed: DataFrame) -> DataFrame:
                 .otherwise(~k_update))
     event_ms = (F.when(ex == "binance", _get("_v", "$.data.E", "bigint"))
                 .when(ex == "coinbase", iso_to_millis(_get("_v", "$.time"))))
-    last_update = F.when(ex == "binance", _get("_v", "$.data.lastUpdateId", "bigint"))
-    rows = books.select("exchange", symbol.alias("symbol"), bids.alias("bids"), asks.alias("asks"),
-                        F.coalesce(event_ms, _received_ms()).alias("timestamp"), snapshot.alias("snapshot"),
-                        last_update.cast("bigint").alias("last_update_id"), "received_at", "frame")
-    kraken_empty = (ex == "kraken") & (F.size("bids") == 0) & (F.size("asks") == 0)
-    return rows.where(~kraken_empty)
+    last_update = F.when(ex == "binance", _get("_v", "$.data.lastUpdateId", "bigint")).cast("bigint")
+    return {"symbol": symbol, "bids": bids, "asks": asks, "timestamp": F.coalesce(event_ms, _received_ms()),
+            "snapshot": snapshot, "last_update_id": last_update}
+
+
+def book_kept(bids: Column, asks: Column) -> Column:
+    """A kraken book frame with both sides empty carries nothing and gives no row."""
+    return ~((F.col("exchange") == "kraken") & (F.size(bids) == 0) & (F.size(asks) == 0))
+
+
+BOOK_FRAME_COLUMNS = ["exchange", "symbol", "bids", "asks", "timestamp", "snapshot", "last_update_id", "received_at"]
+
+
+def _book_rows(parsed: DataFrame) -> DataFrame:
+    fields = book_fields()
+    rows = parsed.where(F.col("type") == "orderbook").select(
+        "exchange", *[c.alias(n) for n, c in fields.items()], "received_at", "frame")
+    return rows.where(book_kept(F.col("bids"), F.col("asks")))
 
 
 def decode_book_frames(frames: DataFrame) -> DataFrame:
@@ -193,28 +215,34 @@ _KRAKEN_TICKER = {"last_price": "c", "open_price": "o", "high_price": "h", "low_
                   "vwap": "p", "num_trades": "t", "best_bid": "b", "best_ask": "a"}
 
 
-def _ticker_rows(parsed: DataFrame) -> DataFrame:
+def ticker_fields() -> dict[str, Column]:
+    """Ticker columns decoded from a ticker frame; fields an exchange does not send are NULL."""
     ex = F.col("exchange")
-    tickers = parsed.where(F.col("type") == "ticker")
-    cols = []
-    for name in TICKER_FRAME_COLUMNS[2:10] + ["num_trades", "best_bid", "best_ask", "vwap"]:
-        typ = "int" if name == "num_trades" else "double"
-        value = None
-        if name in _BINANCE_TICKER:
-            value = F.when(ex == "binance", _get("_v", f"$.data.{_BINANCE_TICKER[name]}", typ))
-        if name in _COINBASE_TICKER:
-            e = _get("_v", f"$.{_COINBASE_TICKER[name]}", typ)
-            value = F.when(ex == "coinbase", e) if value is None else value.when(ex == "coinbase", e)
-        if name in _KRAKEN_TICKER:
-            e = _get("_v", f"$[1].{_KRAKEN_TICKER[name]}[0]", typ)
-            value = F.when(ex == "kraken", e) if value is None else value.when(ex == "kraken", e)
-        cols.append(value.alias(name))
-    symbol = (F.when(ex == "binance", F.upper(_get("_v", "$.data.s")))
-              .when(ex == "coinbase", _get("_v", "$.product_id")).otherwise(_get("_v", "$[3]")))
+    fields: dict[str, Column] = {}
+    fields["symbol"] = (F.when(ex == "binance", F.upper(_get("_v", "$.data.s")))
+                        .when(ex == "coinbase", _get("_v", "$.product_id")).otherwise(_get("_v", "$[3]")))
     event_ms = (F.when(ex == "binance", _get("_v", "$.data.E", "bigint"))
                 .when(ex == "coinbase", iso_to_millis(_get("_v", "$.time"))))
-    return tickers.select("exchange", symbol.alias("symbol"), *cols,
-                          F.coalesce(event_ms, _received_ms()).alias("timestamp"), "received_at", "frame")
+    for name in TICKER_FRAME_COLUMNS[2:-1]:
+        if name == "timestamp":
+            fields[name] = F.coalesce(event_ms, _received_ms())
+            continue
+        typ = "int" if name == "num_trades" else "double"
+        value = F.lit(None).cast(typ)
+        if name in _KRAKEN_TICKER:
+            value = F.when(ex == "kraken", _get("_v", f"$[1].{_KRAKEN_TICKER[name]}[0]", typ)).otherwise(value)
+        if name in _COINBASE_TICKER:
+            value = F.when(ex == "coinbase", _get("_v", f"$.{_COINBASE_TICKER[name]}", typ)).otherwise(value)
+        if name in _BINANCE_TICKER:
+            value = F.when(ex == "binance", _get("_v", f"$.data.{_BINANCE_TICKER[name]}", typ)).otherwise(value)
+        fields[name] = value
+    return fields
+
+
+def _ticker_rows(parsed: DataFrame) -> DataFrame:
+    fields = ticker_fields()
+    return parsed.where(F.col("type") == "ticker").select(
+        "exchange", *[c.alias(n) for n, c in fields.items()], "received_at", "frame")
 
 
 def decode_ticker_frames(frames: DataFrame) -> DataFrame:
@@ -225,16 +253,32 @@ def decode_ticker_frames(frames: DataFrame) -> DataFrame:
 SPREAD_FRAME_COLUMNS = ["exchange", "symbol", "bid", "ask", "timestamp", "bid_volume", "ask_volume", "received_at"]
 
 
-def _spread_rows(parsed: DataFrame) -> DataFrame:
-    spreads = parsed.where(F.col("type") == "spread")
+def spread_fields() -> dict[str, Column]:
+    """Quote columns decoded from a kraken spread frame ``[id, [bid, ask, seconds, bid_vol, ask_vol], ...]``."""
     event_ms = decimal_seconds_to_millis(_get("_v", "$[1][2]"))
-    return spreads.select("exchange", _get("_v", "$[3]").alias("symbol"),
-                          _get("_v", "$[1][0]", "double").alias("bid"), _get("_v", "$[1][1]", "double").alias("ask"),
-                          F.coalesce(event_ms, _received_ms()).alias("timestamp"),
-                          _get("_v", "$[1][3]", "double").alias("bid_volume"),
-                          _get("_v", "$[1][4]", "double").alias("ask_volume"), "received_at", "frame")
+    return {"symbol": _get("_v", "$[3]"), "bid": _get("_v", "$[1][0]", "double"),
+            "ask": _get("_v", "$[1][1]", "double"), "timestamp": F.coalesce(event_ms, _received_ms()),
+            "bid_volume": _get("_v", "$[1][3]", "double"), "ask_volume": _get("_v", "$[1][4]", "double")}
+
+
+def _spread_rows(parsed: DataFrame) -> DataFrame:
+    fields = spread_fields()
+    return parsed.where(F.col("type") == "spread").select(
+        "exchange", *[c.alias(n) for n, c in fields.items()], "received_at", "frame")
 
 
 def decode_spread_frames(frames: DataFrame) -> DataFrame:
     """Best bid and ask quotes with sizes from kraken spread frames (crossed quotes kept)."""
     return _spread_rows(parse_frames(frames)).select(*SPREAD_FRAME_COLUMNS)
+
+
+def decoded_fields() -> dict[str, dict[str, Column]]:
+    """Decoded columns of each data message type, over an exploded entry ``_e`` (see ``data_entries``)."""
+    return {"trade": trade_fields(F.col("_e")), "orderbook": book_fields(), "ticker": ticker_fields(),
+            "spread": spread_fields()}
+
+
+def exploded_data_frames(frames: DataFrame) -> DataFrame:
+    """Data frames parsed once and exploded into one row per decoded message (``type``, ``_v``, ``_e``)."""
+    parsed = parse_frames(frames)
+    return _exploded(parsed.where(F.col("type").isin("trade", "orderbook", "ticker", "spread")))

@@ -15,8 +15,7 @@ from marketlake.config import DEFAULT_TOPIC, TOPIC_BY_TYPE
 from marketlake.functions.times import iso_text
 from marketlake.sources import schemas
 from marketlake.sources.frames import (BOOK_FRAME_COLUMNS, SPREAD_FRAME_COLUMNS, TICKER_FRAME_COLUMNS,
-                                       TRADE_FRAME_COLUMNS, _book_rows, _spread_rows, _ticker_rows, _trade_rows,
-                                       parse_frames)
+                                       TRADE_FRAME_COLUMNS, book_kept, decoded_fields, exploded_data_frames)
 
 
 def topic_for(message_type: Column) -> Column:
@@ -27,29 +26,32 @@ def topic_for(message_type: Column) -> Column:
     return out.otherwise(F.lit(DEFAULT_TOPIC))
 
 
-def _records(rows: DataFrame, columns: list[str], message_type: str) -> DataFrame:
-    fields = [F.col(c) for c in columns if c != "exchange"]
-    value = F.to_json(F.struct(F.lit(message_type).alias("type"), F.col("exchange"), *fields,
-                               iso_text(F.col("received_at")).alias("ingestion_timestamp"),
-                               F.col("frame").alias("raw_message")),
-                      {"ignoreNullFields": "false"})
-    key = F.when(F.col("symbol") != "", F.col("symbol"))
-    return rows.select(topic_for(F.lit(message_type)).alias("topic"), key.alias("key"), value.alias("value"))
-
-
 def publish_messages(frames: DataFrame) -> DataFrame:
     """Message-log records ``(topic, key, value)`` for every decoded frame row.
 
     The topic follows the message type, the key is the symbol (NULL when
     empty) and the value is the decoded row as JSON plus ``type``,
     ``ingestion_timestamp`` (receipt time as ISO text) and ``raw_message``.
-    Frames are parsed once and shared by the four decoders.
+    Frames are parsed and decoded in a single pass: each row builds the JSON
+    of its own message type.
     """
-    parsed = parse_frames(frames)
-    return (_records(_trade_rows(parsed), TRADE_FRAME_COLUMNS, "trade")
-            .unionByName(_records(_book_rows(parsed), BOOK_FRAME_COLUMNS, "orderbook"))
-            .unionByName(_records(_ticker_rows(parsed), TICKER_FRAME_COLUMNS, "ticker"))
-            .unionByName(_records(_spread_rows(parsed), SPREAD_FRAME_COLUMNS, "spread")))
+    rows = exploded_data_frames(frames)
+    kind = F.col("type")
+    layouts = {"trade": TRADE_FRAME_COLUMNS, "orderbook": BOOK_FRAME_COLUMNS, "ticker": TICKER_FRAME_COLUMNS,
+               "spread": SPREAD_FRAME_COLUMNS}
+    value = symbol = None
+    for message_type, fields in decoded_fields().items():
+        body = [fields[c].alias(c) if c in fields else F.col(c) for c in layouts[message_type] if c != "exchange"]
+        doc = F.to_json(F.struct(F.lit(message_type).alias("type"), F.col("exchange"), *body,
+                                 iso_text(F.col("received_at")).alias("ingestion_timestamp"),
+                                 F.col("frame").alias("raw_message")), {"ignoreNullFields": "false"})
+        is_kind = kind == message_type
+        value = F.when(is_kind, doc) if value is None else value.when(is_kind, doc)
+        symbol = F.when(is_kind, fields["symbol"]) if symbol is None else symbol.when(is_kind, fields["symbol"])
+    book = decoded_fields()["orderbook"]
+    kept = F.when(kind == "orderbook", book_kept(book["bids"], book["asks"])).otherwise(F.lit(True))
+    return (rows.where(kept)
+            .select(topic_for(kind).alias("topic"), F.when(symbol != "", symbol).alias("key"), value.alias("value")))
 
 
 def write_log(records: DataFrame, path: str | None = None, fmt: str = "parquet",

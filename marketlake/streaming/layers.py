@@ -18,14 +18,12 @@ never produces a row.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_SLIDE, BAR_WINDOW, WATERMARK_DELAY
-from marketlake.functions.times import millis_to_timestamp
+from marketlake.functions.times import interval_micros, millis_to_timestamp
 from marketlake.operators import arbitrage as arb
 from marketlake.operators import bars
 from marketlake.operators.books import book_liquidity, full_books
@@ -137,8 +135,7 @@ def write_end_marker(spark: SparkSession, root: str, after: str = "2 hours") ->
         .agg(F.max("timestamp")).first()[0]
     if latest is None:
         return
-    seconds = _interval_seconds(after)
-    marker_ms = int(latest) + int(seconds * 1000)
+    marker_ms = int(latest) + interval_micros(after) // 1000
     row = {f.name: None for f in schemas.SILVER_TRADES.fields}
     row["timestamp"] = marker_ms
     marker = (spark.createDataFrame([row], schemas.SILVER_TRADES)
@@ -146,13 +143,6 @@ def write_end_marker(spark: SparkSession, root: str, after: str = "2 hours") ->
     marker.coalesce(1).write.mode("append").parquet(f"{root}/silver/_end_markers")
 
 
-def _interval_seconds(text: str) -> float:
-    amount, unit = text.split()
-    unit = unit.rstrip("s")
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
-    return float(amount) * scale
-
-
 def _watermarked(silver: DataFrame, delay: str) -> DataFrame:
     return silver.withWatermark("event_time", delay)
 
@@ -212,6 +202,6 @@ def start_dedupe_trades(trades: DataFrame, root: str, trigger: Trigger, delay: s
 
 def marker_margin(*durations: str, delay: str = WATERMARK_DELAY) -> str:
     """A marker distance covering the longest window plus the delay, with a minute to spare."""
-    longest = max(_interval_seconds(d) for d in durations)
-    total = timedelta(seconds=longest + _interval_seconds(delay) + 60)
-    return f"{int(total.total_seconds())} seconds"
+    longest = max(interval_micros(d) for d in durations)
+    total = longest + interval_micros(delay) + 60_000_000
+    return f"{total // 1_000_000} seconds"
