@@ -14,12 +14,12 @@ from marketlake.session import new_work_dir
 def price_outliers(trades: DataFrame, k: float = OUTLIER_STD_THRESHOLD, column: str = "price") -> DataFrame:
     """Flag rows whose value lies more than ``k`` sample standard deviations from the table mean.
 
-    Mean and deviation come from one scalar subquery: Spark computes it once
-    (one scan) and inlines the two numbers, with no join and no driver round trip.  If the
+    Mean and deviation come from one aggregate job (one scan) whose two
+    numbers are inlined as literals, so the flagging pass needs no join.  If the
     deviation is 0 or NULL, a row is flagged exactly when its value is NULL.
     """
-    stats = trades.agg(F.struct(F.avg(column).alias("mean"), F.stddev_samp(column).alias("sd"))).scalar()
-    mean, sd = stats["mean"], stats["sd"]
+    mean_value, sd_value = trades.agg(F.avg(column), F.stddev_samp(column)).first()
+    mean, sd = F.lit(mean_value).cast("double"), F.lit(sd_value).cast("double")
     x = F.col(column)
     flag = (F.when(sd.isNull() | (sd == 0), x.isNull())
             .otherwise(F.abs(x - mean) > F.lit(k) * sd))
