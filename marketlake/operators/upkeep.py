@@ -134,6 +134,9 @@ def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str], files: int
     coordinates' bits are interleaved into a Morton code, the rows are
     range-partitioned on it (Spark samples the bounds) and sorted within each
     file, so every file covers a narrow range of every clustering column.
+    A hash of the whole row breaks ties, so many rows with one code (a hot
+    symbol at one instant) spread over several tasks; being deterministic,
+    it sends every row to the same partition again if a task is retried.
     """
     cols = list(columns)
     if not 1 <= len(cols) <= 2:
@@ -157,10 +160,10 @@ def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str], files: int
             shaped = shaped.withColumn(name, _scaled(num, lo, hi))
         coords.append(F.col(name))
     b = coords[1] if len(coords) > 1 else F.lit(0)
-    shaped = shaped.withColumn("_zorder", _interleave16(coords[0], b))
+    shaped = shaped.withColumns({"_zorder": _interleave16(coords[0], b), "_ztie": F.xxhash64(*df.columns)})
     n_files = files or rows_per_file_count(df, rows_per_file)
-    out = (shaped.repartitionByRange(n_files, "_zorder").sortWithinPartitions("_zorder")
-           .drop("_zorder", *[f"_z{i}" for i in range(len(cols))]))
+    out = (shaped.repartitionByRange(n_files, "_zorder", "_ztie").sortWithinPartitions("_zorder")
+           .drop("_zorder", "_ztie", *[f"_z{i}" for i in range(len(cols))]))
     out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 
