@@ -124,3 +124,34 @@ def stream_dedupe_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades = read_stream(spark, table_path(tables_dir, "trades"), schemas.BRONZE_TRADES)
     layers.await_all([layers.start_dedupe_trades(trades, root, layers.backfill())])
     return spark.read.parquet(f"{root}/bronze/trades_deduplicated").select(*TRADE_IDENTITY)
+
+
+def layered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the message log through Bronze, Silver and Gold; rows per written table."""
+    root = new_work_dir(spark, "layered_backfill")
+    log = layers.log_stream(spark, table_path(tables_dir, "log_records"))
+    layers.backfill_layers(spark, root, log, _aliases(spark, tables_dir),
+                           spark.read.parquet(table_path(tables_dir, "exchange_fees")))
+    tables = [("bronze", "trades"), ("bronze", "orderbook"), ("bronze", "ticker"),
+              ("silver", "normalized_prices"), ("silver", "orderbook"), ("silver", "ticker"),
+              ("gold", "vwap"), ("gold", "volume"), ("gold", "arbitrage"), ("gold", "liquidity")]
+    counts = []
+    for layer, table in tables:
+        path = f"{root}/{layer}/{table}"
+        if not _has_rows(path):
+            counts.append(spark.createDataFrame([(layer, table, 0)], "layer string, table string, rows bigint"))
+            continue
+        counts.append(spark.read.parquet(path).select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
+                                                      F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def _has_rows(path: str) -> bool:
+    import os
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local:
+        return True
+    return any(f.endswith(".parquet") for _, _, files in os.walk(local) for f in files)

@@ -205,3 +205,95 @@ def marker_margin(*durations: str, delay: str = WATERMARK_DELAY) -> str:
     longest = max(interval_micros(d) for d in durations)
     total = longest + interval_micros(delay) + 60_000_000
     return f"{total // 1_000_000} seconds"
+
+
+LAYER_TABLES = {
+    ("bronze", "trades"): schemas.BRONZE_TRADES,
+    ("bronze", "orderbook"): schemas.BRONZE_BOOKS,
+    ("bronze", "ticker"): schemas.BRONZE_TICKERS,
+    ("silver", "normalized_prices"): schemas.SILVER_TRADES,
+    ("silver", "orderbook"): schemas.SILVER_BOOKS,
+}
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """Tail a named Bronze or Silver table as a stream; an unknown name raises ``ValueError``.
+
+    Bronze tables written by ``start_bronze`` also carry ``corrupt`` and
+    ``processing_timestamp``; the declared columns are what downstream reads.
+    """
+    schema = LAYER_TABLES.get((layer, table))
+    if schema is None:
+        known = ", ".join(f"{a}/{b}" for a, b in LAYER_TABLES)
+        raise ValueError(f"unknown table {layer}/{table}; known: {known}")
+    return read_stream(spark, f"{root}/{layer}/{table}", schema)
+
+
+def start_metrics(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, output_mode: str = "append",
+                  partition_by: list[str] | None = None) -> StreamingQuery:
+    """Write a Gold stream in any output mode.
+
+    Append goes straight to a Parquet sink.  Parquet has no update or
+    complete mode, so those run through ``foreachBatch``: each micro-batch
+    overwrites its own ``load_id = batch_id`` partition, which makes a
+    replayed batch idempotent.  Read the latest state with
+    ``operators.upkeep.table_as_of`` (complete mode: the greatest load only).
+    """
+    if output_mode == "append":
+        return start_append(df, path, checkpoint, trigger, partition_by)
+    if output_mode not in ("update", "complete"):
+        raise ValueError(f"unknown output mode {output_mode!r}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"load_id": F.lit(batch_id).cast("bigint"), "load_ts": F.current_timestamp()})
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id", *(partition_by or [])).parquet(path))
+
+    return (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).foreachBatch(write_batch).start())
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the recent micro-batches' stateful operators dropped as later than the watermark."""
+    return sum(int(op.get("numRowsDroppedByWatermark", 0))
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
+def start_layers(spark: SparkSession, root: str, log: DataFrame, aliases: DataFrame, fees: DataFrame,
+                 trigger: Trigger) -> list[StreamingQuery]:
+    """Run every layer at once: log to Bronze, Bronze to Silver, Silver to Gold (ten queries).
+
+    Each query tails the table the previous layer writes, with its own
+    checkpoint, so any one can be restarted alone.  The downstream tables
+    must already exist: start with ``backfill_layers`` once, or create them.
+    """
+    queries = start_bronze(log, root, trigger)
+    queries.append(start_silver_trades(read_layer(spark, root, "bronze", "trades"), aliases, root, trigger))
+    queries.append(start_silver_books(read_layer(spark, root, "bronze", "orderbook"), aliases, root, trigger))
+    queries.append(start_silver_tickers(read_layer(spark, root, "bronze", "ticker"), aliases, root, trigger))
+    silver = silver_trades_stream(spark, root, with_markers=False)
+    queries.append(start_gold_vwap(silver, root, trigger))
+    queries.append(start_gold_volume(silver, root, trigger))
+    queries.append(start_gold_arbitrage(silver, fees, root, trigger))
+    queries.append(start_gold_liquidity(read_layer(spark, root, "silver", "orderbook"), root, trigger))
+    return queries
+
+
+def backfill_layers(spark: SparkSession, root: str, log: DataFrame, aliases: DataFrame, fees: DataFrame,
+                    close_windows: bool = True) -> None:
+    """Replay the log through all layers with ``availableNow``, one layer after the other.
+
+    With ``close_windows`` an end-of-input marker closes the last Gold
+    windows, so the Gold tables hold every window of the replayed data.
+    """
+    await_all(start_bronze(log, root, backfill()))
+    await_all([start_silver_trades(read_layer(spark, root, "bronze", "trades"), aliases, root, backfill()),
+               start_silver_books(read_layer(spark, root, "bronze", "orderbook"), aliases, root, backfill()),
+               start_silver_tickers(read_layer(spark, root, "bronze", "ticker"), aliases, root, backfill())])
+    if close_windows:
+        write_end_marker(spark, root, marker_margin(BAR_WINDOW, ARBITRAGE_WINDOW))
+    silver = silver_trades_stream(spark, root, with_markers=close_windows)
+    await_all([start_gold_vwap(silver, root, backfill()),
+               start_gold_volume(silver, root, backfill()),
+               start_gold_arbitrage(silver, fees, root, backfill()),
+               start_gold_liquidity(read_layer(spark, root, "silver", "orderbook"), root, backfill())])

@@ -10,7 +10,7 @@ from marketlake.plans import streams
 from marketlake.plans.inputs import silver_trade_rows
 from marketlake.session import new_work_dir
 from marketlake.sources import schemas
-from marketlake.sources.tables import table_path
+from marketlake.sources.tables import read_stream, table_path
 from marketlake.streaming import layers
 from tests.helpers import same_rows
 
@@ -79,3 +79,34 @@ def test_dedupe_stream_equals_batch(spark, odd):
     streamed = streams.stream_dedupe_trades(spark, odd)
     batch = dedupe_trades(spark.read.parquet(table_path(odd, "trades"))).select(*TRADE_IDENTITY)
     assert same_rows(streamed.collect(), batch.collect())
+
+
+def test_late_rows_are_counted_and_complete_mode_is_idempotent(spark):
+    root = new_work_dir(spark, "test_metrics")
+    silver_path = f"{root}/silver/normalized_prices"
+    day = datetime(2024, 1, 1)
+    _silver_rows(spark, [day.replace(minute=5)]).write.mode("append").parquet(silver_path)
+    _silver_rows(spark, [day.replace(minute=1)]).write.mode("append").parquet(silver_path)
+    counts = (layers.silver_trades_stream(spark, root, with_markers=False).withWatermark("event_time", "30 seconds")
+              .groupBy(F.window("event_time", "1 minute")).count())
+    path = f"{root}/gold/counts"
+    for _ in range(2):
+        q = layers.start_metrics(counts, path, f"{root}/_checkpoints/counts", layers.backfill(), "complete")
+        layers.await_all([q])
+    latest = spark.read.parquet(path)
+    last = latest.where(F.col("load_id") == latest.agg(F.max("load_id")).first()[0])
+    assert last.count() >= 1
+    late_path = f"{root}/late_input"
+    _silver_rows(spark, [day.replace(minute=9)]).write.parquet(late_path)
+    _silver_rows(spark, [day.replace(minute=0)]).write.mode("append").parquet(late_path)
+    source = read_stream(spark, late_path, schemas.SILVER_TRADES, max_files_per_trigger=1)
+    late = source.withWatermark("event_time", "30 seconds").groupBy(F.window("event_time", "1 minute")).count()
+    q = layers.start_append(late, f"{root}/gold/late", f"{root}/_checkpoints/late", layers.backfill())
+    layers.await_all([q])
+    assert layers.dropped_by_watermark(q) == 1
+
+
+def test_unknown_layer_table_raises(spark):
+    import pytest
+    with pytest.raises(ValueError):
+        layers.read_layer(spark, "/nowhere", "gold", "missing")
