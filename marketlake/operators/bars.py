@@ -204,9 +204,25 @@ def volume_multi_window(trades: DataFrame, windows: Sequence[tuple[str, str, str
 def volume_all_exchanges(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None = None) -> DataFrame:
     """Per-exchange volume bars plus one cross-exchange total per window and symbol.
 
-    A total row has a NULL exchange and sums the exchange rows, computed with
-    grouping sets in one aggregate (partial aggregation keeps hot symbols cheap).
+    A total row has a NULL exchange and sums the exchange rows.  Batch input
+    uses grouping sets in one aggregate (partial aggregation keeps hot symbols
+    cheap); a stream gathers each window's exchange rows, appends their total
+    as one more entry and expands the list again, which append mode allows.
     """
+    if trades.isStreaming:
+        legs = F.struct("exchange", "total_volume", "buy_volume", "sell_volume", "num_trades")
+        total = F.struct(F.lit(None).cast("string").alias("exchange"),
+                         *[F.col(f"_t_{c}").alias(c) for c in ("total_volume", "buy_volume", "sell_volume",
+                                                                  "num_trades")])
+        grouped = (volume_windows(trades, duration, slide).groupBy("window", "standard_symbol")
+                   .agg(F.collect_list(legs).alias("_legs"),
+                        *[F.sum(c).alias(f"_t_{c}") for c in ("total_volume", "buy_volume", "sell_volume",
+                                                              "num_trades")]))
+        rows = grouped.select("window", "standard_symbol",
+                              F.explode(F.concat("_legs", F.array(total))).alias("_row"))
+        return rows.select("standard_symbol", F.col("_row.exchange").alias("exchange"), *flatten_window(),
+                           "_row.total_volume", "_row.buy_volume", "_row.sell_volume",
+                           F.col("_row.num_trades").cast("bigint").alias("num_trades"))
     timed = _timed(trades).withColumn("window", _window(duration, slide))
     bars = timed.groupingSets([["window", "standard_symbol", "exchange"], ["window", "standard_symbol"]],
                               "window", "standard_symbol", "exchange").agg(*_volume_aggregates())

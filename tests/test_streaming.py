@@ -110,3 +110,17 @@ def test_unknown_layer_table_raises(spark):
     import pytest
     with pytest.raises(ValueError):
         layers.read_layer(spark, "/nowhere", "gold", "missing")
+
+
+def test_volume_totals_stream_equals_batch(spark, sf001):
+    from marketlake.operators.bars import volume_all_exchanges
+    root = new_work_dir(spark, "test_totals")
+    streams._silver_trades(spark, sf001, root)
+    layers.write_end_marker(spark, root, layers.marker_margin("1 minute"))
+    silver = layers.silver_trades_stream(spark, root).withWatermark("event_time", "30 seconds")
+    q = layers.start_append(volume_all_exchanges(silver), f"{root}/gold/totals", f"{root}/_checkpoints/totals",
+                            layers.backfill())
+    layers.await_all([q])
+    streamed = spark.read.parquet(f"{root}/gold/totals")
+    batch = volume_all_exchanges(silver_trade_rows(spark, sf001))
+    assert same_rows(streamed.select(*batch.columns).collect(), batch.collect())
