@@ -27,9 +27,30 @@ def iso_to_millis(text: Column) -> Column:
     return F.unix_millis(text.try_cast("timestamp"))
 
 
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """Start of the UTC bucket of ``seconds`` (a minute, an hour) holding ``ts``.
+
+    Computed on epoch microseconds, so the session's time zone plays no part.
+    """
+    micros = seconds * 1_000_000
+    t = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(t - F.pmod(t, F.lit(micros)))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of ``ts``, whatever the session's time zone."""
+    t = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(t / F.lit(86_400_000_000)).cast("int"))
+
+
 def iso_text(ts: Column) -> Column:
-    """Naive ISO text of a UTC timestamp, with microseconds unless they are zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    """Naive ISO text of a timestamp in UTC, with microseconds unless they are zero.
+
+    The instant is first turned into UTC wall-clock time, so the text does
+    not depend on the session's time zone.
+    """
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.unix_micros(ts) % F.lit(1_000_000)
     return F.when(micros == 0, whole).otherwise(F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_WINDOW, MULTI_WINDOWS
-from marketlake.functions.times import flatten_window, window_spans
+from marketlake.functions.times import flatten_window, utc_day, window_spans
 
 
 def _window(duration: str, slide: str | None) -> Column:
@@ -253,7 +253,7 @@ def trade_size_quantiles(trades: DataFrame, quantiles: Sequence[float] = (0.5, 0
     """
     q = F.percentile_approx("volume", list(quantiles), accuracy)
     names = [f"p{round(x * 100):d}_volume" for x in quantiles]
-    return (_timed(trades).groupBy(F.to_date("event_time").alias("day"), "standard_symbol", "exchange")
+    return (_timed(trades).groupBy(utc_day("event_time").alias("day"), "standard_symbol", "exchange")
             .agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
             .select("day", "standard_symbol", "exchange", "trades",
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.config import BOOK_DEPTH_LEVELS
-from marketlake.functions.times import flatten_window, millis_to_timestamp
+from marketlake.functions.times import flatten_window, millis_to_timestamp, utc_day
 
 
 def _depth(side: Column, levels: int) -> Column:
@@ -85,7 +85,7 @@ def spread_quantiles(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     rows = metrics.where(F.col("timestamp").isNotNull() & F.col("bid_price").isNotNull()
                          & F.col("ask_price").isNotNull())
     q = F.percentile_approx("spread_percent", [0.5, 0.95], accuracy)
-    return (rows.groupBy(F.to_date("timestamp").alias("day"), "standard_symbol", "exchange")
+    return (rows.groupBy(utc_day("timestamp").alias("day"), "standard_symbol", "exchange")
             .agg(F.count(F.lit(1)).alias("books"), q.alias("_q"))
             .select("day", "standard_symbol", "exchange", "books",
                     F.col("_q")[0].alias("p50_spread_percent"), F.col("_q")[1].alias("p95_spread_percent")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.config import (FRESHNESS_THRESHOLD_SECONDS, LATE_ARRIVAL_MS, MAX_NULL_PERCENTAGE,
                                MIN_RECORDS_PER_BATCH)
 from marketlake.functions.scores import quality_score
-from marketlake.functions.times import millis_to_timestamp
+from marketlake.functions.times import millis_to_timestamp, utc_day, utc_floor
 from marketlake.operators.dedupe import TRADE_IDENTITY
 
 
@@ -32,7 +32,7 @@ def null_rate_check(df: DataFrame, max_null_percentage: float = MAX_NULL_PERCENT
 
 def batch_size_check(trades: DataFrame, min_records: int = MIN_RECORDS_PER_BATCH) -> DataFrame:
     """Rows per exchange and minute of arrival, every minute from first to last, gaps as 0."""
-    minute = F.date_trunc("minute", F.col("kafka_timestamp"))
+    minute = utc_floor("kafka_timestamp", 60)
     counts = trades.where(F.col("kafka_timestamp").isNotNull()).groupBy(
         "exchange", minute.alias("minute_start")).agg(F.count(F.lit(1)).alias("_n"))
     spans = counts.groupBy("exchange").agg(F.min("minute_start").alias("_lo"), F.max("minute_start").alias("_hi"))
@@ -69,7 +69,7 @@ def data_quality_report(trades: DataFrame, late_ms: int = LATE_ARRIVAL_MS) -> Da
     lag = F.unix_millis("kafka_timestamp") - F.col("timestamp")
     score = quality_score(F.col("price"), F.col("volume"), F.col("symbol"), F.col("exchange"), F.col("timestamp"))
     flags = trades.select(
-        *TRADE_IDENTITY, F.to_date("kafka_timestamp").alias("day"),
+        *TRADE_IDENTITY, utc_day("kafka_timestamp").alias("day"),
         (F.col("price").isNotNull() & F.col("volume").isNotNull() & F.col("symbol").isNotNull()).cast("int")
         .alias("_valid"),
         score.alias("_score"),
@@ -95,7 +95,7 @@ def arrival_lag_stats(trades: DataFrame) -> DataFrame:
     """Hourly arrival lag per exchange (hour of broker time): rows, worst lag, rows late by 30 s and 10 min."""
     timed = trades.where(F.col("timestamp").isNotNull()).withColumn(
         "_lag", F.unix_millis("kafka_timestamp") - F.col("timestamp"))
-    return (timed.groupBy("exchange", F.date_trunc("hour", "kafka_timestamp").alias("hour_start"))
+    return (timed.groupBy("exchange", utc_floor("kafka_timestamp", 3600).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("rows"), F.max("_lag").alias("max_lag_ms"),
                  F.count(F.when(F.col("_lag") > 30_000, F.lit(1))).alias("late_30s"),
                  F.count(F.when(F.col("_lag") > 600_000, F.lit(1))).alias("late_600s")))

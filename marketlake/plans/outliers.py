@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import utc_floor
 from marketlake.operators import outliers
 from marketlake.plans.inputs import silver_trade_rows
 
@@ -25,6 +26,6 @@ def price_outliers_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def robust_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price spikes per symbol, exchange and hour by repeated three-sigma clipping."""
     timed = silver_trade_rows(spark, tables_dir).where(F.col("event_time").isNotNull()).withColumn(
-        "hour", F.date_trunc("hour", "event_time"))
+        "hour", utc_floor("event_time", 3600))
     flagged = outliers.robust_price_outliers(timed, ["standard_symbol", "exchange", "hour"])
     return flagged.select(*_COLUMNS, F.col("rounds").cast("int").alias("rounds"))

@@ -45,7 +45,8 @@ def publish_messages(frames: DataFrame) -> DataFrame:
         doc = F.to_json(F.struct(F.lit(message_type).alias("type"), F.col("exchange"), *body,
                                  iso_text(F.col("received_at")).alias("ingestion_timestamp"),
                                  F.col("frame").alias("raw_message")),
-                        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+                        {"ignoreNullFields": "false", "timeZone": "UTC",
+                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
         is_kind = kind == message_type
         value = F.when(is_kind, doc) if value is None else value.when(is_kind, doc)
         symbol = F.when(is_kind, fields["symbol"]) if symbol is None else symbol.when(is_kind, fields["symbol"])

@@ -12,38 +12,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.config import WATERMARK_DELAY_MS
-from marketlake.functions.times import millis_to_timestamp
+from marketlake.functions.times import millis_to_timestamp, utc_floor
 
 
-def batch_watermarks(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, batch: str = "minute") -> DataFrame:
+def batch_watermarks(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, batch_seconds: int = 60) -> DataFrame:
     """The watermark in force before each arrival micro-batch.
 
     It is the largest event time of all earlier batches minus the delay;
     NULL before the first batch.
     """
     timed = trades.where(F.col("timestamp").isNotNull())
-    per_batch = timed.groupBy(F.date_trunc(batch, "kafka_timestamp").alias("batch_start")).agg(
+    per_batch = timed.groupBy(utc_floor("kafka_timestamp", batch_seconds).alias("batch_start")).agg(
         F.max("timestamp").alias("_max_ms"))
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select("batch_start", (F.max("_max_ms").over(earlier) - F.lit(delay_ms)).alias("watermark_ms"))
 
 
-def late_trades(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, batch: str = "minute") -> DataFrame:
+def late_trades(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, batch_seconds: int = 60) -> DataFrame:
     """Every trade whose event time is below the watermark of its arrival micro-batch."""
-    marks = batch_watermarks(trades, delay_ms, batch)
+    marks = batch_watermarks(trades, delay_ms, batch_seconds)
     timed = trades.where(F.col("timestamp").isNotNull()).withColumn(
-        "batch_start", F.date_trunc(batch, "kafka_timestamp"))
+        "batch_start", utc_floor("kafka_timestamp", batch_seconds))
     joined = timed.join(marks, "batch_start")
     return (joined.where(F.col("timestamp") < F.col("watermark_ms"))
             .select("exchange", "symbol", "trade_id", millis_to_timestamp("timestamp").alias("event_time"),
                     "kafka_timestamp", millis_to_timestamp("watermark_ms").alias("watermark")))
 
 
-def late_counts_per_batch(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, batch: str = "minute") -> DataFrame:
+def late_counts_per_batch(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
+                          batch_seconds: int = 60) -> DataFrame:
     """Rows and dropped rows of every arrival micro-batch, with its watermark."""
-    marks = batch_watermarks(trades, delay_ms, batch)
+    marks = batch_watermarks(trades, delay_ms, batch_seconds)
     timed = trades.where(F.col("timestamp").isNotNull()).withColumn(
-        "batch_start", F.date_trunc(batch, "kafka_timestamp"))
+        "batch_start", utc_floor("kafka_timestamp", batch_seconds))
     joined = timed.join(marks, "batch_start")
     return (joined.groupBy("batch_start")
             .agg(F.count(F.lit(1)).alias("rows"),
