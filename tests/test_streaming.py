@@ -124,3 +124,23 @@ def test_volume_totals_stream_equals_batch(spark, sf001):
     streamed = spark.read.parquet(f"{root}/gold/totals")
     batch = volume_all_exchanges(silver_trade_rows(spark, sf001))
     assert same_rows(streamed.select(*batch.columns).collect(), batch.collect())
+
+
+def test_live_layers_start_and_resume_after_backfill(spark, sf001):
+    root = new_work_dir(spark, "test_layers")
+    log_path = table_path(sf001, "log_records")
+    aliases = spark.read.parquet(table_path(sf001, "symbol_aliases"))
+    fees = spark.read.parquet(table_path(sf001, "exchange_fees"))
+    layers.backfill_layers(spark, root, layers.log_stream(spark, log_path), aliases, fees, close_windows=False)
+    before = spark.read.parquet(f"{root}/bronze/trades").count()
+    queries = layers.start_layers(spark, root, layers.log_stream(spark, log_path), aliases, fees,
+                                  layers.live("1 second"))
+    try:
+        assert len(queries) == 10
+        for q in queries:
+            q.processAllAvailable()
+            assert q.exception() is None
+    finally:
+        for q in queries:
+            q.stop()
+    assert spark.read.parquet(f"{root}/bronze/trades").count() == before
