@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import TRACKED_PAIRS
@@ -32,7 +32,7 @@ def valid_tickers(tickers: DataFrame) -> DataFrame:
     return tickers.where(F.col("symbol").isNotNull() & F.col("last_price").isNotNull())
 
 
-def clamped_volume(volume="volume"):
+def clamped_volume(volume: str = "volume") -> Column:
     """Negative volume becomes 0.0; NULL stays NULL."""
     v = F.col(volume)
     return F.when(v < 0, F.lit(0.0)).otherwise(v)
