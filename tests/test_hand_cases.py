@@ -258,3 +258,38 @@ def test_silver_trades_row(spark):
     assert row["event_time"] == datetime(2024, 1, 1, 0, 0, 1, 123000)
     assert row["data_quality_score"] == 0.8
     assert (row["base_currency"], row["quote_currency"]) == ("BTC", "USD")
+
+
+def test_liquidity_gate_and_actions(spark):
+    opps = arb.opportunities(arb.with_fees(arb.cross_exchange_legs(arb.best_price_windows(silver(spark))),
+                                           fees(spark)))
+    metrics_schema = "standard_symbol string, exchange string, timestamp timestamp, liquidity_score double"
+    at = datetime(2024, 1, 1, 0, 0, 4)
+    later = datetime(2024, 1, 1, 0, 0, 8)
+    books_ok = spark.createDataFrame([
+        ("BTC/USD", "binance", at, 0.2), ("BTC/USD", "binance", later, 0.9),   # the latest book counts
+        ("BTC/USD", "coinbase", at, 3.0), ("BTC/USD", "coinbase", at, 0.1),   # a tie on time takes the larger
+    ], metrics_schema)
+    scores = arb.leg_scores(books_ok)
+    (kept,) = arb.liquidity_gate(opps, scores).collect()
+    assert (kept["buy_liquidity_score"], kept["sell_liquidity_score"]) == (0.9, 3.0)
+    assert kept["liquidity_check_passed"] is True
+    (full,) = arb.gated_opportunities(opps, scores).collect()
+    assert full["recommended_action"] == "execute" and full["estimated_profit_percent"] == full["spread_percent"]
+
+    books_thin = spark.createDataFrame([("BTC/USD", "binance", at, 0.9)], metrics_schema)
+    thin = arb.leg_scores(books_thin)
+    assert arb.liquidity_gate(opps, thin).count() == 0
+    (row,) = arb.gated_opportunities(opps, thin).collect()
+    assert row["liquidity_check_passed"] is False and row["recommended_action"] == "monitor"
+    assert row["sell_liquidity_score"] is None
+
+
+def test_recommended_actions(spark):
+    legs = arb.cross_exchange_legs(arb.best_price_windows(silver(spark)))
+    rows = arb.recommended_actions(arb.with_fees(legs, fees(spark))).collect()
+    assert [r["recommended_action"] for r in rows] == ["execute"]
+    small = [t if t[0] != 1 else (1, "binance", 100.0, 0.5, "buy") for t in TRADES]
+    legs = arb.cross_exchange_legs(arb.best_price_windows(silver(spark, small)))
+    (row,) = arb.recommended_actions(arb.with_fees(legs, fees(spark))).collect()
+    assert row["recommended_action"] == "ignore"
