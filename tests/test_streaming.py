@@ -97,13 +97,18 @@ def test_late_rows_are_counted_and_complete_mode_is_idempotent(spark):
     last = latest.where(F.col("load_id") == latest.agg(F.max("load_id")).first()[0])
     assert last.count() >= 1
     late_path = f"{root}/late_input"
+
+    def run_late():
+        source = read_stream(spark, late_path, schemas.SILVER_TRADES)
+        late = source.withWatermark("event_time", "30 seconds").groupBy(F.window("event_time", "1 minute")).count()
+        q = layers.start_append(late, f"{root}/gold/late", f"{root}/_checkpoints/late", layers.backfill())
+        layers.await_all([q])
+        return q
+
     _silver_rows(spark, [day.replace(minute=9)]).write.parquet(late_path)
+    assert layers.dropped_by_watermark(run_late()) == 0
     _silver_rows(spark, [day.replace(minute=0)]).write.mode("append").parquet(late_path)
-    source = read_stream(spark, late_path, schemas.SILVER_TRADES, max_files_per_trigger=1)
-    late = source.withWatermark("event_time", "30 seconds").groupBy(F.window("event_time", "1 minute")).count()
-    q = layers.start_append(late, f"{root}/gold/late", f"{root}/_checkpoints/late", layers.backfill())
-    layers.await_all([q])
-    assert layers.dropped_by_watermark(q) == 1
+    assert layers.dropped_by_watermark(run_late()) == 1
 
 
 def test_unknown_layer_table_raises(spark):
