@@ -19,8 +19,6 @@ SHINGLE_WORDS = 5
 #: Terms are spread over 128 bins; each bin gives one sample of 17 bits.
 BIN_BITS = 7
 SAMPLE_BITS = 17
-#: Enough halvings for a binary search in an array of any length.
-_STEPS = [1 << k for k in reversed(range(31))]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,6 +37,18 @@ def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.sort_array(_with(words, runs))
 
 
+def weighted_shingles(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """Distinct runs of words as structs of ``term``, a hash, and ``weight``, how often it occurs."""
+
+    def counted(hashes: Column) -> Column:
+        places = F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1))
+        firsts = F.filter(places, lambda i: (i == 0) | (F.get(hashes, i) != F.get(hashes, i - 1)))
+        return _with(firsts, lambda at: F.transform(at, lambda i, k: F.struct(
+            F.get(hashes, i).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(hashes)) - i).alias("weight"))))
+
+    return _with(shingle_hashes(text, shingle_words), counted)
+
+
 def _log_uniforms(bits: Column, width: int) -> Column:
     """Logarithm of the product of two numbers between 0 and 1 drawn from the low bits of a hash."""
     mask = F.lit((1 << width) - 1)
@@ -55,14 +65,9 @@ def signatures(docs: DataFrame, keys: list[str], texts: list[str], shingle_words
     """
     own = [F.struct(F.lit(k).alias("which"), F.col(t).alias("text")) for k, t in enumerate(texts)]
     each = docs.select(*keys, F.explode(F.array(*own)).alias("own"))
-    hashed = each.select(*keys, "own.which", shingle_hashes(F.col("own.text"), shingle_words).alias("hashes"))
-    terms = hashed.select(*keys, "which", "hashes", F.posexplode_outer("hashes").alias("at", "term"))
-    terms = terms.where(F.col("term").isNull() | (F.col("at") == 0) | (F.get("hashes", F.col("at") - 1) != F.col("term")))
-    last = F.aggregate(F.array(*map(F.lit, _STEPS)), F.col("at"), lambda at, step: F.when(
-        (at < F.size("hashes") - step) & (F.get("hashes", at + step) == F.col("term")), at + step).otherwise(at))
-    repeated = F.get("hashes", F.col("at") + 1) == F.col("term")
-    log_weight = F.when(repeated, F.ln(last - F.col("at") + 1)).otherwise(F.lit(0.0))
-    drawn = terms.select(*keys, "which", "term", log_weight.alias("log_weight"),
+    terms = each.select(*keys, "own.which", F.explode_outer(weighted_shingles(F.col("own.text"), shingle_words))
+                        .alias("t")).select(*keys, "which", "t.*")
+    drawn = terms.select(*keys, "which", "term", F.ln("weight").alias("log_weight"),
                          F.xxhash64("term", F.lit(1)).alias("a"), F.xxhash64("term", F.lit(2)).alias("b"))
     shift = F.shiftrightunsigned("a", 42).cast("double") * 2.0 ** -22
     sized = drawn.select(*keys, "which", "term", "b", "log_weight", (-_log_uniforms(F.col("a"), 21)).alias("shape"),
