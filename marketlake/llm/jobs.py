@@ -27,10 +27,11 @@ def _remainder(divisor: int) -> Column:
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in one of 16 shards of nearly equal bytes."""
-    placed = shards.shard_documents(_table(spark, tables_dir, "documents"))
-    return placed.select("doc_id", shards.document_size(F.col("text")).alias("size"),
-                         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
-                         "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", shards.document_size(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shards.shard_documents(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                                               F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
