@@ -93,7 +93,7 @@ class PairModel:
         while len(left):
             found = np.ones(len(left), bool)
             for place in filter_places(pairs[left], level):
-                found &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                found &= (self.bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
             left = left[found]
             out[left] = self.least * 2.0 ** level
             level += 1
@@ -119,15 +119,15 @@ def _pairs(model: PairModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes of the filter that a partition's pairs set."""
+    """64-bit words of the filter that a partition's pairs set."""
     for batch in batches:
         pair, doublings = (batch.column(k).to_numpy() for k in (0, 1))
         for level in range(int(doublings.max(initial=-1)) + 1):
             place = np.concatenate(list(filter_places(pair[doublings >= level], level)))
-            byte, inverse = np.unique(place >> 3, return_inverse=True)
-            mask = np.zeros(len(byte), np.int64)
-            np.bitwise_or.at(mask, inverse, 1 << (place & 7))
-            yield pa.record_batch({"byte": byte, "mask": mask})
+            at, inverse = np.unique(place >> 6, return_inverse=True)
+            mask = np.zeros(len(at), np.uint64)
+            np.bitwise_or.at(mask, inverse, np.uint64(1) << (place & 63).astype(np.uint64))
+            yield pa.record_batch({"at": at, "mask": mask.view(np.int64)})
 
 
 def learn(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS,
@@ -141,11 +141,11 @@ def learn(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WO
                     "token_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = _least_kept(counts, frequent_words, F.lit(1))
-    kept = counts.where(F.col("n") >= least).toPandas()
-    words = kept["token"].to_numpy(np.int64).view(np.uint64)
+    kept = counts.where(F.col("n") >= least).toArrow()
+    words = kept["token"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = PairModel(words[order], kept["n"].to_numpy(np.int64)[order], np.ones(len(order)),
-                      np.zeros(_BITS // 8, np.uint8), 2, total, distinct)
+    model = PairModel(words[order], kept["n"].to_numpy()[order], np.ones(len(order)),
+                      np.zeros(_BITS // 64, np.uint64), 2, total, distinct)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +161,12 @@ def learn(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WO
     model.least = _least_kept(pairs, filter_entries, F.floor(F.log2("n")) + 1)
     doublings = F.floor(F.log2(F.col("n") / model.least)).cast("long")
     held = pairs.where(F.col("n") >= model.least).select("pair", doublings.alias("doublings"))
-    filled = held.mapInArrow(_fill, "byte long, mask long").groupBy("byte").agg(F.bit_or("mask").alias("mask")).toPandas()
-    model.bits[filled["byte"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.uint8)
+    filled = held.mapInArrow(_fill, "at long, mask long").groupBy("at").agg(F.bit_or("mask").alias("mask")).toArrow()
+    model.bits[filled["at"].to_numpy()] = filled["mask"].to_numpy().view(np.uint64)
     stated = held.groupBy(F.shiftright("pair", 32).alias("before")).agg(
-        F.sum(model.least * F.pow(F.lit(2.0), "doublings")).alias("held")).toPandas()
+        F.sum(model.least * F.pow(F.lit(2.0), "doublings")).alias("held")).toArrow()
     taken = np.zeros(len(words))
-    taken[stated["before"].to_numpy(np.int64)] = stated["held"].to_numpy(np.float64)
+    taken[stated["before"].to_numpy()] = stated["held"].to_numpy()
     model.rest = (model.counts - taken + 1) / (model.counts + 1)
     shared.unpersist()
     return model, counts
