@@ -19,12 +19,15 @@ def decimal_seconds_to_millis(text: Column) -> Column:
 
     The text goes through a wide decimal, never a double, so no digit is lost.
     """
-    return (text.try_cast("decimal(38,12)") * F.lit(1000)).cast("bigint")
+    return (F.floor(text.try_cast("decimal(30,18)"), F.lit(3)) * F.lit(1000)).cast("bigint")
 
 
 def iso_to_millis(text: Column) -> Column:
-    """ISO-8601 timestamp text (``...Z`` or an offset) to epoch milliseconds."""
-    return F.unix_millis(text.try_cast("timestamp"))
+    """ISO-8601 date and time to epoch milliseconds; without an offset it is UTC, and anything else is null."""
+    full = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+    offset = r"(Z|[+-]\d{2}:?\d{2})$"
+    stamped = F.when(text.rlike(full + offset), text).when(text.rlike(full + "$"), F.concat(text, F.lit("Z")))
+    return F.unix_millis(stamped.try_cast("timestamp"))
 
 
 def utc_floor(ts: Column | str, seconds: int) -> Column:

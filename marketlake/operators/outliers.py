@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,7 @@ def price_outliers_by(trades: DataFrame, by: Sequence[str], k: float = OUTLIER_S
 
 
 def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLIER_STD_THRESHOLD,
-                          column: str = "price", max_rounds: int = 1000) -> DataFrame:
+                          column: str = "price") -> DataFrame:
     """Iterative ``k``-sigma clipping per group until a round flags nothing.
 
     Round ``r`` takes the mean and sample deviation of the group's rows not
@@ -66,9 +68,8 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
     The input is written once to a work folder under the shared checkpoint
     folder, and the group table is written there every round, so each round
     scans only the key and value columns and plans stay short however many
-    rounds run.  ``max_rounds``
-    guards against a runaway loop by raising, never by returning a partial
-    answer.  Output: the input rows with ``is_outlier`` and ``rounds`` (the
+    rounds run.  Every group that goes on has lost at least one row, so the
+    loop ends by itself.  Output: the input rows with ``is_outlier`` and ``rounds`` (the
     number of rounds that flagged at least one row of the group).
     """
     keys = list(by)
@@ -95,7 +96,7 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
     def clipped(pairs: Column) -> Column:
         return F.exists(pairs, lambda p: F.abs(x - p["mean"]) > F.lit(k) * p["sd"])
 
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         active, cond = matches(groups.where("_active"))
         joined = trades.join(active, cond).withColumn("_kept", F.when(~clipped(F.col("_pairs")), x))
         stats = joined.groupBy(*[f"_g_{c}" for c in keys]).agg(
@@ -120,8 +121,6 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
         groups = spark.read.parquet(f"{work}/groups-{i}")
         if groups.where("_active").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"outlier clipping did not settle within {max_rounds} rounds")
     final, cond = matches(groups.select(*keys, "_pairs", "rounds"))
     out = trades.join(final, cond, "left")
     return (out.withColumn("is_outlier", F.coalesce(clipped(F.col("_pairs")), F.lit(False)))

@@ -14,6 +14,11 @@ def vwap_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.vwap_bars(silver_trade_rows(spark, tables_dir), BAR_WINDOW)
 
 
+def ohlc_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute open, high, low and close prices per symbol and exchange."""
+    return bars.ohlc_bars(silver_trade_rows(spark, tables_dir))
+
+
 def vwap_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute VWAP bars starting every 30 seconds."""
     return bars.vwap_bars(silver_trade_rows(spark, tables_dir), BAR_WINDOW, BAR_SLIDE)

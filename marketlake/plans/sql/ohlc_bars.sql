@@ -1,0 +1,10 @@
+WITH {{silver_trades}},
+bucketed AS (
+    SELECT *, "timestamp" // 60000 * 60000 AS ws FROM silver WHERE "timestamp" IS NOT NULL
+)
+SELECT standard_symbol, exchange, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
+       first(price ORDER BY "timestamp", trade_id NULLS FIRST, kafka_timestamp, price) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY "timestamp", trade_id NULLS FIRST, kafka_timestamp, price) AS close,
+       sum(volume) AS total_volume, count(*) AS num_trades
+FROM bucketed GROUP BY standard_symbol, exchange, ws
