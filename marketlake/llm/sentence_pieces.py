@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _BYTES = -1
 #: Encoded words and weights of piece pairs that a worker remembers.
-CACHED = 400_000
+CACHED = 160_000
 
 
 def _parts_between_pieces(pieces: dict[str, int]) -> re.Pattern[str]:
@@ -71,7 +71,9 @@ class PieceTransducer:
         self.output[self.unknown] = " ⁇ ".encode()
         self.byte_cost = 0.0 if self.merges else 10 - min(self.scores)
         self.parts = _parts_between_pieces(normal)
+        #: Encoded parts, and those of the time before; parts in use move from one to the other.
         self.encoded: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.weights: dict[tuple[int, int], float] = {}
 
     def normalise(self, text: str) -> str:
@@ -94,9 +96,7 @@ class PieceTransducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def weight(self, last: int, piece: int) -> float:
-        """Cost of writing ``piece`` after ``last``."""
-        if not self.merges:
-            return -self.scores[piece]
+        """Cost of writing ``piece`` after ``last`` in a merge model: nothing, or impossible."""
         pair = [last, piece]
         return 0.0 if last == _BYTES or self.merged(self.pieces[last] + self.pieces[piece]) == pair else inf
 
@@ -105,38 +105,29 @@ class PieceTransducer:
         n, arcs, weights = len(text), self.arcs, self.weights
         if len(weights) >= CACHED:
             weights.clear()
-        last, start = [_BYTES] * (n + 1), [0] * (n + 1)
-        cost = [inf] * (n + 1)
-        done = [False] * (n + 1)
-        ahead = [(0.0, 0)]
-        while True:
-            spent, i = heappop(ahead)
-            if -i == n:
-                break
-            i = -i
-            if done[i]:
+        last, start, done = [_BYTES] * (n + 1), [0] * (n + 1), [False] * (n + 1)
+        ahead = [(0.0, 0, 0, _BYTES)]
+        while not done[n]:
+            cost, end, i, piece = heappop(ahead)
+            j = -end
+            if done[j]:
                 continue
-            done[i] = True
-            before = last[i]
-            for j in range(i + 1, n + 1):
-                piece = arcs.get(text[i:j], _BYTES)
-                if piece is None or piece == _BYTES:
-                    if j == i + 1:
-                        total, piece_or_bytes = spent + self.byte_cost, _BYTES
-                    elif piece is None:
-                        continue
-                    else:
-                        break
-                else:
-                    weight = weights.get((before, piece))
-                    if weight is None:
-                        weight = weights[before, piece] = self.weight(before, piece)
-                    total, piece_or_bytes = spent + weight, piece
-                if total < cost[j]:
-                    cost[j], last[j], start[j] = total, piece_or_bytes, i
-                    heappush(ahead, (total, -j))
-                if piece == _BYTES:
+            if self.merges and piece != _BYTES:
+                # An arc's weight is only worked out once the search gets to it.
+                weight = weights.get((last[i], piece))
+                if weight is None:
+                    weight = weights[last[i], piece] = self.weight(last[i], piece)
+                if weight:
+                    continue
+            done[j], last[j], start[j] = True, piece, i
+            if j < n and arcs.get(text[j]) is None:
+                heappush(ahead, (cost + self.byte_cost, end - 1, j, _BYTES))
+            for k in range(j + 1, n + 1):
+                after = arcs.get(text[j:k], _BYTES)
+                if after == _BYTES:
                     break
+                if after is not None:
+                    heappush(ahead, (cost if self.merges else cost - self.scores[after], -k, j, after))
         out: list[int] = []
         while n:
             if last[n] == _BYTES:
@@ -148,15 +139,17 @@ class PieceTransducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece numbers of a whole text."""
-        out, encoded = [], self.encoded
+        out = []
         for part in self.parts.findall(self.normalise(text)):
-            ids = encoded.get(part)
+            ids = self.encoded.get(part)
             if ids is None:
-                ids = np.array(self.shortest_path(part), np.int32).tobytes()
+                ids = self.older.get(part)
+                if ids is None:
+                    ids = np.array(self.shortest_path(part), np.int32).tobytes()
                 if len(part) <= 64:
-                    if len(encoded) >= CACHED:
-                        encoded.clear()
-                    encoded[part] = ids
+                    if len(self.encoded) >= CACHED:
+                        self.older, self.encoded = self.encoded, {}
+                    self.encoded[part] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
