@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.config import BAR_SLIDE, BAR_WINDOW
+from marketlake.functions.times import millis_to_timestamp
 from marketlake.operators import bars
-from marketlake.plans.inputs import silver_trade_rows
+from marketlake.operators.cleaning import clamped_volume, valid_trades, with_standard_symbol
+from marketlake.plans.inputs import load, silver_trade_rows
 
 
 def vwap_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,7 +19,10 @@ def vwap_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ohlc_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute open, high, low and close prices per symbol and exchange."""
-    return bars.ohlc_bars(silver_trade_rows(spark, tables_dir))
+    named = with_standard_symbol(valid_trades(load(spark, tables_dir, "trades")),
+                                 load(spark, tables_dir, "symbol_aliases"))
+    return bars.ohlc_bars(named.withColumns({"price": F.col("price").try_cast("double"), "volume": clamped_volume(),
+                                             "event_time": millis_to_timestamp("timestamp")}))
 
 
 def vwap_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
