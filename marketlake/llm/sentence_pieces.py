@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _BYTES = -1
 #: Encoded words and weights of piece pairs that a worker remembers.
-CACHED = 160_000
+CACHED = 60_000
 
 
 def _parts_between_pieces(pieces: dict[str, int]) -> re.Pattern[str]:
