@@ -11,6 +11,7 @@ from marketlake.llm import (benchmark_overlap, credentials, licenses, ngram_mode
                             simhash)
 from marketlake.llm.sentence_pieces import Pieces
 from marketlake.llm.spans import as_text, of_kinds
+from marketlake.llm.tables import unused_name
 from marketlake.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -54,9 +55,10 @@ def piece_ids(spark: SparkSession, tables_dir: str, model_dir: str | None = None
 def encode_pieces(docs: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``round_trip`` to documents; the model is read from TOKENIZER_DIR."""
     pieces = Pieces(docs.sparkSession, os.path.join(model_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = docs.withColumn("piece_ids", pieces.encode(F.col("text")))
-    return encoded.withColumns({"n_pieces": F.size("piece_ids"), "round_trip": F.coalesce(
-        pieces.decode(F.col("piece_ids")) == F.coalesce("text", F.lit("")), F.lit(False))})
+    result = unused_name(docs, "encoded")
+    encoded = docs.withColumn(result, pieces.encode_and_check(F.col("text")))
+    return encoded.withColumns({"piece_ids": F.col(result)["piece_ids"], "n_pieces": F.size(F.col(result)["piece_ids"]),
+                                "round_trip": F.col(result)["round_trip"]}).drop(result)
 
 
 def _span_report(rows: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

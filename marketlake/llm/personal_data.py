@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.spans import SPANS, SPANS_ARROW, Span, in_order
 from marketlake.llm.tables import stored, unused_name
+from marketlake.llm.words import in_slices
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "term")
@@ -100,19 +101,23 @@ def entity_contexts(text: str, spans: list[Span], context_words: int = CONTEXT_W
     return out
 
 
+def _spans_and_contexts(texts: pa.Array) -> pa.Array:
+    spans, contexts = [], []
+    for value in texts:
+        plain = value.as_py() or ""
+        own = find_personal_data(plain)
+        spans.append(in_order(own, KINDS))
+        contexts.append(entity_contexts(plain, own))
+    return pa.StructArray.from_arrays([pa.array(spans, SPANS_ARROW), pa.array(contexts, _CONTEXTS_ARROW)],
+                                      ["spans", "contexts"])
+
+
 def _found(text: Column) -> Column:
     """``spans`` of the pattern kinds and ``contexts`` of a text column."""
 
     @F.arrow_udf(f"struct<spans:{SPANS},contexts:{_CONTEXTS}>")
     def found(texts: pa.Array) -> pa.Array:
-        spans, contexts = [], []
-        for value in texts:
-            plain = value.as_py() or ""
-            own = find_personal_data(plain)
-            spans.append(in_order(own, KINDS))
-            contexts.append(entity_contexts(plain, own))
-        return pa.StructArray.from_arrays([pa.array(spans, SPANS_ARROW), pa.array(contexts, _CONTEXTS_ARROW)],
-                                          ["spans", "contexts"])
+        return in_slices(_spans_and_contexts, texts)
 
     return found(text)
 
@@ -203,17 +208,21 @@ def sanitise(text: str, spans: list[Span]) -> str:
     return "".join(out) + text[at:]
 
 
+def _without_spans(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    out = []
+    for value, spans in zip(texts, terms):
+        plain = value.as_py()
+        own = find_personal_data(plain or "") + [(t["kind"], t["start"], t["end"]) for t in spans.as_py() or ()]
+        out.append(sanitise(plain, own) if own else plain)
+    return pa.array(out, pa.string())
+
+
 def _sanitised(text: Column, terms: Column) -> Column:
     """Texts without personal data and without the ``terms`` found to reveal it."""
 
     @F.arrow_udf("string")
     def replaced(texts: pa.Array, more: pa.Array) -> pa.Array:
-        out = []
-        for value, spans in zip(texts, more):
-            plain = value.as_py()
-            own = find_personal_data(plain or "") + [(t["kind"], t["start"], t["end"]) for t in spans.as_py() or ()]
-            out.append(sanitise(plain, own) if own else plain)
-        return pa.array(out, pa.string())
+        return in_slices(_without_spans, texts, more)
 
     return replaced(text, terms)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from heapq import heappop, heappush
 from math import inf
 
 import numpy as np
@@ -20,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.words import in_slices
+
 SPACE = "▁"
 _BYTES = -1
-#: Encoded words and weights of piece pairs that a worker remembers.
+#: Encoded words that a worker remembers, twice over.
 CACHED = 60_000
 
 
@@ -71,10 +72,14 @@ class PieceTransducer:
         self.output[self.unknown] = " ⁇ ".encode()
         self.byte_cost = 0.0 if self.merges else 10 - min(self.scores)
         self.parts = _parts_between_pieces(normal)
+        spaced = any(SPACE in p.lstrip(SPACE) for p in normal)
+        #: Words with the spaces before them; each is made of whole parts.
+        self.words = self.parts if spaced else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         #: Encoded parts, and those of the time before; parts in use move from one to the other.
         self.encoded: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.weights: dict[tuple[int, int], float] = {}
+        self.pairs: dict[int, bool] = {}
+        self.edge_parts: dict[int, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
 
     def normalise(self, text: str) -> str:
         """Mark spaces, with one in front of the text if the model wants that."""
@@ -82,74 +87,137 @@ class PieceTransducer:
             text = " ".join(p for p in text.split(" ") if p)
         return (" " + text if self.prefix and text else text).replace(" ", SPACE)
 
-    def merged(self, text: str) -> list[int]:
-        """Pieces of a short string by merging its best-scored neighbours, the leftmost first."""
-        parts = list(text)
-        while True:
-            best, at = -inf, -1
-            for k in range(len(parts) - 1):
-                piece = self.arcs.get(parts[k] + parts[k + 1])
-                if piece is not None and self.scores[piece] > best:
-                    best, at = self.scores[piece], k
-            if at < 0:
-                return [self.arcs.get(p) for p in parts]
+    def merges_of(self, text: str) -> list[tuple[str, str]]:
+        """The merges, in order, that turn a piece's characters into the piece: best-scored first, then leftmost."""
+        parts, out = list(text), []
+        while len(parts) > 1:
+            scored = [(self.scores[piece], -k) for k in range(len(parts) - 1)
+                      if (piece := self.arcs.get(parts[k] + parts[k + 1])) is not None]
+            if not scored:
+                return []
+            at = -max(scored)[1]
+            out.append((parts[at], parts[at + 1]))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return out
 
-    def weight(self, last: int, piece: int) -> float:
-        """Cost of writing ``piece`` after ``last`` in a merge model: nothing, or impossible."""
-        pair = [last, piece]
-        return 0.0 if last == _BYTES or self.merged(self.pieces[last] + self.pieces[piece]) == pair else inf
+    def edges(self, piece: int) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """What stood at the left and the right edge of a piece while it was merged, and the score that ended it."""
+        if piece not in self.edge_parts:
+            text = self.pieces[piece]
+            left, right = [(text, -inf)], [(text, -inf)]
+            for a, b in reversed(self.merges_of(text)):
+                score = self.scores[self.arcs[a + b]]
+                if a + b == left[-1][0]:
+                    left.append((a, score))
+                if a + b == right[-1][0]:
+                    right.append((b, score))
+            self.edge_parts[piece] = left, right
+        return self.edge_parts[piece]
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Pieces of one normalised part, by a best-first search that prefers the furthest of equal paths."""
-        n, arcs, weights = len(text), self.arcs, self.weights
-        if len(weights) >= CACHED:
-            weights.clear()
-        last, start, done = [_BYTES] * (n + 1), [0] * (n + 1), [False] * (n + 1)
-        ahead = [(0.0, 0, 0, _BYTES)]
-        while not done[n]:
-            cost, end, i, piece = heappop(ahead)
-            j = -end
-            if done[j]:
+    def allowed(self, last: int, piece: int) -> bool:
+        """Whether a merge model can write ``piece`` after ``last``: no merge across their border comes first."""
+        pair = last * len(self.pieces) + piece
+        known = self.pairs.get(pair)
+        if known is None:
+            if len(self.pairs) >= 4 * CACHED:
+                self.pairs.clear()
+            known = self.pairs[pair] = self.stays_apart(last, piece)
+        return known
+
+    def stays_apart(self, last: int, piece: int) -> bool:
+        """``allowed``, worked out from the merges inside both pieces."""
+        for b, b_ends in self.edges(piece)[0]:
+            for a, a_ends in self.edges(last)[1]:
+                across = self.arcs.get(a + b)
+                if across is not None and self.scores[across] > a_ends and self.scores[across] >= b_ends:
+                    return False
+        return True
+
+    def arcs_from(self, text: str, start: int) -> list[tuple[int, int]]:
+        """End and piece of every arc that reads ``text`` from ``start``, the shortest first."""
+        arcs, out = self.arcs, []
+        if arcs.get(text[start]) is None:
+            out.append((start + 1, _BYTES))
+        for end in range(start + 1, len(text) + 1):
+            piece = arcs.get(text[start:end], _BYTES)
+            if piece is None:
                 continue
-            if self.merges and piece != _BYTES:
-                # An arc's weight is only worked out once the search gets to it.
-                weight = weights.get((last[i], piece))
-                if weight is None:
-                    weight = weights[last[i], piece] = self.weight(last[i], piece)
-                if weight:
-                    continue
-            done[j], last[j], start[j] = True, piece, i
-            if j < n and arcs.get(text[j]) is None:
-                heappush(ahead, (cost + self.byte_cost, end - 1, j, _BYTES))
-            for k in range(j + 1, n + 1):
-                after = arcs.get(text[j:k], _BYTES)
-                if after == _BYTES:
+            if piece < 0:
+                break
+            out.append((end, piece))
+        return out
+
+    def free_path(self, text: str) -> list[tuple[int, int]]:
+        """The path of a merge model: the only one without an impossible arc, found depth first."""
+        n, at, last = len(text), 0, _BYTES
+        path, seen = [(0, _BYTES)], {0}
+        arcs = self.arcs_from(text, 0)
+        ahead = [arcs]
+        while at < n:
+            while arcs:
+                end, piece = arcs.pop()
+                if end not in seen and (last < 0 or piece < 0 or self.allowed(last, piece)):
+                    seen.add(end)
+                    path.append((end, piece))
+                    arcs = self.arcs_from(text, end) if end < n else []
+                    ahead.append(arcs)
                     break
-                if after is not None:
-                    heappush(ahead, (cost if self.merges else cost - self.scores[after], -k, j, after))
+            else:
+                path.pop()
+                ahead.pop()
+                arcs = ahead[-1]
+            at, last = path[-1]
+        return path
+
+    def cheapest_path(self, text: str) -> list[tuple[int, int]]:
+        """The path of a unigram model with the lowest sum of costs."""
+        best = [(0.0, 0, _BYTES)] + [(inf, 0, _BYTES)] * len(text)
+        for start in range(len(text)):
+            for end, piece in self.arcs_from(text, start):
+                cost = best[start][0] + (self.byte_cost if piece == _BYTES else -self.scores[piece])
+                if cost < best[end][0]:
+                    best[end] = cost, start, piece
+        path, end = [], len(text)
+        while end:
+            path.append((end, best[end][2]))
+            end = best[end][1]
+        return [(0, _BYTES), *reversed(path)]
+
+    def shortest_path(self, text: str) -> list[int]:
+        """Pieces of one normalised part."""
+        whole = self.arcs.get(text)
+        if self.merges and whole is not None:
+            return [whole]
+        path = self.free_path(text) if self.merges else self.cheapest_path(text)
         out: list[int] = []
-        while n:
-            if last[n] == _BYTES:
-                out += [self.bytes.get(b, self.unknown) for b in reversed(text[start[n]:n].encode())]
+        for (start, _), (end, piece) in zip(path, path[1:]):
+            out += [piece] if piece != _BYTES else [self.bytes.get(b, self.unknown) for b in text[start:end].encode()]
+        return out
+
+    def part(self, part: str) -> bytes:
+        """Piece numbers of a word, or of one of the parts that it is cut into."""
+        ids = self.older.get(part)
+        if ids is None:
+            cut = self.parts.findall(part)
+            if len(cut) > 1:
+                ids = b"".join([self.encoded.get(p) or self.part(p) for p in cut])
             else:
-                out.append(last[n])
-            n = start[n]
-        return out[::-1]
+                ids = np.array(self.shortest_path(part), np.int32).tobytes()
+        if len(part) <= 64:
+            if len(self.encoded) >= CACHED:
+                self.older, self.encoded = self.encoded, {}
+            self.encoded[part] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Piece numbers of a whole text."""
+        known, part = self.encoded.get, self.part
         out = []
-        for part in self.parts.findall(self.normalise(text)):
-            ids = self.encoded.get(part)
+        for word in self.words.findall(self.normalise(text)):
+            ids = known(word)
             if ids is None:
-                ids = self.older.get(part)
-                if ids is None:
-                    ids = np.array(self.shortest_path(part), np.int32).tobytes()
-                if len(part) <= 64:
-                    if len(self.encoded) >= CACHED:
-                        self.older, self.encoded = self.encoded, {}
-                    self.encoded[part] = ids
+                ids = part(word)
+                known = self.encoded.get
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
@@ -170,6 +238,11 @@ def transducer(model: bytes) -> PieceTransducer:
     return _compiled[name]
 
 
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 class Pieces:
     """Encode and decode text columns with the model file at ``path``, which only the driver reads."""
 
@@ -184,9 +257,27 @@ class Pieces:
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
             own = transducer(model.value)
-            ids = [own.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            return in_slices(lambda part: _lists([own.encode(t.as_py() or "") for t in part]), texts)
+
+        return encoded(text)
+
+    def encode_and_check(self, text: Column) -> Column:
+        """``piece_ids`` of each whole text, and ``round_trip``: whether decoding them gives the text back.
+
+        Null texts count as empty.  One pass does both, so the numbers need not be sent to a second worker.
+        """
+        model = self.model
+
+        def checked(texts: pa.Array) -> pa.Array:
+            own = transducer(model.value)
+            plain = [t.as_py() or "" for t in texts]
+            ids = [own.encode(t) for t in plain]
+            same = pa.array([own.decode(i) == t for i, t in zip(ids, plain)], pa.bool_())
+            return pa.StructArray.from_arrays([_lists(ids), same], ["piece_ids", "round_trip"])
+
+        @F.arrow_udf("struct<piece_ids:array<int>,round_trip:boolean>")
+        def encoded(texts: pa.Array) -> pa.Array:
+            return in_slices(checked, texts)
 
         return encoded(text)
 

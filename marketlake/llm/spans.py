@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlake.llm.words import in_slices
+
 Span = tuple[str, int, int]
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -25,7 +27,7 @@ def spans_of(text: Column, find: Callable[[str], list[Span]], kinds: Sequence[st
 
     @F.arrow_udf(SPANS)
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([in_order(find(t.as_py() or ""), kinds) for t in texts], SPANS_ARROW)
+        return in_slices(lambda part: pa.array([in_order(find(t.as_py() or ""), kinds) for t in part], SPANS_ARROW), texts)
 
     return found(text)
 

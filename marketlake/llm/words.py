@@ -7,7 +7,7 @@ however long the texts of a batch are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +43,18 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def in_slices(make: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array) -> pa.Array:
+    """Join what ``make`` returns for consecutive parts of equally long columns.
+
+    Only one part at a time is held as Python objects, which need many times the memory of a column.
+    """
+    out, start = [], 0
+    for part in slices(texts):
+        out.append(make(*(column.slice(start, len(part)) for column in (texts, *more))))
+        start += len(part)
+    return pa.concat_arrays(out) if out else make(texts, *more)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and where each text starts; one more offset marks the end."""
     wide = pa.types.is_large_string(texts.type)
