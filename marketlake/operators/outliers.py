@@ -32,8 +32,9 @@ def price_outliers_by(trades: DataFrame, by: Sequence[str], k: float = OUTLIER_S
                       column: str = "price") -> DataFrame:
     """Flag rows more than ``k`` standard deviations from the mean of their own group.
 
-    Group statistics come from one partial aggregate and are joined back on
-    the (NULL-safe) group key; a group of one row, or with no spread, flags nothing.
+    Group statistics come from one partial aggregate and are written first, so
+    that Spark knows how small they are and leaves the rows where they are when
+    it joins them back on the (NULL-safe) group key; a group of one row, or with no spread, flags nothing.
     """
     keys = list(by)
     stats = trades.groupBy(*keys).agg(F.avg(column).alias("_mean"), F.stddev_samp(column).alias("_sd"))
@@ -42,7 +43,9 @@ def price_outliers_by(trades: DataFrame, by: Sequence[str], k: float = OUTLIER_S
     for c in keys:
         term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
         cond = term if cond is None else cond & term
-    joined = trades.join(stats, cond, "left")
+    path = new_work_dir(trades.sparkSession, "group_statistics")
+    stats.write.parquet(path)
+    joined = trades.join(trades.sparkSession.read.schema(stats.schema).parquet(path), cond, "left")
     x = F.col(column)
     flag = F.coalesce((F.col("_sd") > 0) & (F.abs(x - F.col("_mean")) > F.lit(k) * F.col("_sd")), F.lit(False))
     return joined.withColumn("is_outlier", flag).drop("_mean", "_sd", *[f"_k_{c}" for c in keys])

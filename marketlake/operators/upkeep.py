@@ -17,6 +17,10 @@ from pyspark.sql.window import Window
 from marketlake.config import HISTORY_LIMIT, RETENTION_HOURS, ROWS_PER_FILE
 
 
+#: Quantiles of a number column that clustering tells apart.
+COORDINATES = 1024
+
+
 class ConflictingSourceRows(ValueError):
     """Two different source rows claim the same key at the same time."""
 
@@ -24,12 +28,12 @@ class ConflictingSourceRows(ValueError):
 def latest_per_key(source: DataFrame, keys: Sequence[str], order_col: str, payload: Sequence[str]) -> DataFrame:
     """The latest payload per key by ``order_col``; exact repeats count once.
 
-    Raises ``ConflictingSourceRows`` when distinct payloads tie at a key's
-    latest time.  Both steps are aggregates, so a hot key is pre-aggregated
+    Raises ``ConflictingSourceRows`` when rows that differ in any column tie
+    at a key's latest time.  Both steps are aggregates, so a hot key is pre-aggregated
     rather than sorted in one task.
     """
     keys, payload = list(keys), list(payload)
-    distinct = source.select(*keys, order_col, *payload).distinct()
+    distinct = source.distinct()
     per_time = distinct.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_n"),
                                                       F.first(F.struct(*payload)).alias("_p"))
     latest = (per_time.groupBy(*keys)
@@ -119,6 +123,16 @@ def _interleave16(a: Column, b: Column) -> Column:
     return code
 
 
+def _by_quantile(value: Column, boundaries: Sequence[float]) -> Column:
+    """How many of the sorted ``boundaries`` lie below a number (NULL to 0), by binary search, spread over 0..65535."""
+    limits = F.array(*map(F.lit, boundaries)).cast("array<double>")
+    bits = len(boundaries).bit_length()
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))])
+    below = F.aggregate(steps, F.lit(0), lambda at, size: F.when(
+        F.get(limits, at + size - 1) < value, at + size).otherwise(at))
+    return F.shiftleft(below, 16 - bits).cast("bigint")
+
+
 def _scaled(col: Column, lo: Column, hi: Column) -> Column:
     """A numeric column scaled linearly onto 0..65535 (NULL to 0)."""
     span = F.greatest(hi - lo, F.lit(1))
@@ -129,8 +143,9 @@ def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str], files: int
                    rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite a table clustered on several columns at once (Z-order) into a new folder.
 
-    Each column becomes a 16-bit coordinate: numbers scaled between their
-    min and max, strings by their rank among the distinct values.  The
+    Each column becomes a 16-bit coordinate: numbers by their quantile, so
+    extreme values do not crowd the others together, and strings by their
+    rank among the distinct values.  The
     coordinates' bits are interleaved into a Morton code, the rows are
     range-partitioned on it (Spark samples the bounds) and sorted within each
     file, so every file covers a narrow range of every clustering column.
@@ -155,9 +170,9 @@ def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str], files: int
             shaped = shaped.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
         else:
             num = F.col(c).cast("double") if dtype != "timestamp" else F.unix_micros(c).cast("double")
-            lo = df.agg(F.min(num)).scalar()
-            hi = df.agg(F.max(num)).scalar()
-            shaped = shaped.withColumn(name, _scaled(num, lo, hi))
+            shares = [k / COORDINATES for k in range(1, COORDINATES)]
+            boundaries = df.agg(F.percentile_approx(num, shares, 10 * COORDINATES)).first()[0]
+            shaped = shaped.withColumn(name, _by_quantile(num, boundaries or [0.0]))
         coords.append(F.col(name))
     b = coords[1] if len(coords) > 1 else F.lit(0)
     shaped = shaped.withColumns({"_zorder": _interleave16(coords[0], b), "_ztie": F.xxhash64(*df.columns)})

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import FEED_BOOK_LEVELS
+from marketlake.functions.json_text import parse_whole
 from marketlake.functions.times import decimal_seconds_to_millis, iso_to_millis, timestamp_to_millis
 
 FRAME_TYPES = ("trade", "orderbook", "ticker", "spread", "control", "unknown", "malformed")
@@ -49,7 +50,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     control; an array of four or more is typed by its channel.  Text that is
     not JSON is ``malformed``; every other JSON value is ``unknown``.
     """
-    v = F.try_parse_json(F.col("frame"))
+    v = parse_whole(F.col("frame"))
     first = F.regexp_extract(F.col("frame"), r"^[ \t\n\r]*(.)", 1)
     is_obj, is_arr = first == "{", first == "["
     stream = _get("_v", "$.stream")

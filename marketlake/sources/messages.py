@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import DEFAULT_TOPIC, TOPIC_BY_TYPE
+from marketlake.functions.json_text import is_text, parse_whole
 from marketlake.functions.times import iso_text
 from marketlake.sources import schemas
 from marketlake.sources.frames import (BOOK_FRAME_COLUMNS, SPREAD_FRAME_COLUMNS, TICKER_FRAME_COLUMNS,
@@ -71,19 +72,20 @@ def _text_value(log: DataFrame) -> Column:
     return F.col("value").cast("string") if value_type == "binary" else F.col("value")
 
 
-def _is_object(text: Column) -> Column:
-    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    return F.try_parse_json(text).isNotNull() & (first == "{")
-
-
 def _parse(log: DataFrame, topic: str, scalar_schema, columns: list[str], extra: dict[str, Column] | None = None):
     records = log.where(F.col("topic") == topic).withColumn("_text", _text_value(log))
-    corrupt = ~_is_object(F.col("_text"))
-    parsed = records.select(F.from_json("_text", scalar_schema).alias("_m"), corrupt.alias("corrupt"),
-                            F.col("timestamp").alias("kafka_timestamp"), "_text")
+    first = F.regexp_extract("_text", r"^[ \t\n\r]*(.)", 1)
+    parsed = records.withColumn("_v", parse_whole(F.col("_text"))).select(
+        F.from_json("_text", scalar_schema).alias("_m"), "_v", (F.col("_v").isNull() | (first != "{")).alias("corrupt"),
+        F.col("timestamp").alias("kafka_timestamp"), "_text")
     out = []
     for c in columns:
-        e = extra[c] if extra and c in extra else F.col(f"_m.{c}")
+        if extra and c in extra:
+            e = extra[c]
+        else:
+            # from_json turns any value into text, and the text "NaN" into a number.
+            wants_text = scalar_schema[c].dataType.typeName() == "string"
+            e = F.when(is_text(F.col("_v"), c) == wants_text, F.col(f"_m.{c}"))
         out.append(F.when(F.col("corrupt"), F.lit(None)).otherwise(e).cast(
             dict((f.name, f.dataType) for f in schemas.BOOK_MESSAGE.fields + schemas.TICKER_MESSAGE.fields
                  + schemas.TRADE_MESSAGE.fields)[c]).alias(c))
