@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.config import HISTORY_LIMIT, RETENTION_HOURS, ROWS_PER_FILE
+from marketlake.sources.tables import with_stored_keys
 
 
 #: Quantiles of a number column that clustering tells apart.
@@ -104,7 +105,7 @@ def compact(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
     """
     cols = list(partition_by or [])
     if cols:
-        shaped = df.hint("rebalance", *cols)
+        shaped = with_stored_keys(df, cols).hint("rebalance", *cols)
     else:
         shaped = df.repartition(rows_per_file_count(df, rows_per_file))
     writer = shaped.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)

@@ -8,18 +8,22 @@ written table read back in batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.config import ARBITRAGE_WINDOW, BAR_WINDOW
-from marketlake.operators.bars import VOLUME_COLUMNS, VWAP_COLUMNS
-from marketlake.operators.books import LIQUIDITY_COLUMNS
 from marketlake.operators.dedupe import TRADE_IDENTITY
 from marketlake.session import new_work_dir
 from marketlake.sources import schemas
-from marketlake.sources.tables import read_stream, table_path
+from marketlake.sources.tables import file_pattern, read_declared, read_stream, table_path
 from marketlake.streaming import layers
 
+#: Files that a Silver stream takes in at once while it works off a backlog.
+FILES_PER_BATCH = 1000
+
 SILVER_TRADE_COLUMNS = ["standard_symbol", "original_symbol", "exchange", "price", "volume", "side", "trade_id",
                         "event_time", "data_quality_score", "base_currency", "quote_currency"]
 SILVER_BOOK_COLUMNS = ["standard_symbol", "original_symbol", "exchange", "bids", "asks", "snapshot",
@@ -33,26 +37,29 @@ def _aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "symbol_aliases"))
 
 
+def _input(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """An input table, a folder or a single file, as a stream."""
+    return read_stream(spark, file_pattern(table_path(tables_dir, name)), schema)
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the message log into Bronze trades, orderbook and ticker tables; rows per table."""
     root = new_work_dir(spark, "bronze_ingest")
     log = layers.log_stream(spark, table_path(tables_dir, "log_records"))
     layers.await_all(layers.start_bronze(log, root, layers.backfill()))
-    counts = [spark.read.parquet(f"{root}/bronze/{t}").select(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))
+    counts = [layers.read_table_of(spark, root, "bronze", t).select(F.lit(t).alias("table"),
+                                                                    F.count(F.lit(1)).alias("rows"))
               for t in layers.BRONZE_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _silver_trades(spark: SparkSession, tables_dir: str, root: str) -> None:
-    trades = read_stream(spark, table_path(tables_dir, "trades"), schemas.BRONZE_TRADES)
+    trades = _input(spark, tables_dir, "trades", schemas.BRONZE_TRADES)
     layers.await_all([layers.start_silver_trades(trades, _aliases(spark, tables_dir), root, layers.backfill())])
 
 
 def _silver_books(spark: SparkSession, tables_dir: str, root: str) -> None:
-    books = read_stream(spark, table_path(tables_dir, "books"), schemas.BRONZE_BOOKS)
+    books = _input(spark, tables_dir, "books", schemas.BRONZE_BOOKS)
     layers.await_all([layers.start_silver_books(books, _aliases(spark, tables_dir), root, layers.backfill())])
 
 
@@ -60,29 +67,29 @@ def silver_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze trades into the Silver price table; read it back."""
     root = new_work_dir(spark, "silver_trades")
     _silver_trades(spark, tables_dir, root)
-    return spark.read.parquet(f"{root}/silver/normalized_prices").select(*SILVER_TRADE_COLUMNS)
+    return layers.read_table_of(spark, root, "silver", "normalized_prices").select(*SILVER_TRADE_COLUMNS)
 
 
 def silver_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze books into the Silver book table; read it back."""
     root = new_work_dir(spark, "silver_books")
     _silver_books(spark, tables_dir, root)
-    return spark.read.parquet(f"{root}/silver/orderbook").select(*SILVER_BOOK_COLUMNS)
+    return layers.read_table_of(spark, root, "silver", "orderbook").select(*SILVER_BOOK_COLUMNS)
 
 
 def silver_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze tickers into the Silver ticker table; read it back."""
     root = new_work_dir(spark, "silver_tickers")
-    tickers = read_stream(spark, table_path(tables_dir, "tickers"), schemas.BRONZE_TICKERS)
+    tickers = _input(spark, tables_dir, "tickers", schemas.BRONZE_TICKERS)
     layers.await_all([layers.start_silver_tickers(tickers, _aliases(spark, tables_dir), root, layers.backfill())])
-    return spark.read.parquet(f"{root}/silver/ticker").select(*SILVER_TICKER_COLUMNS)
+    return layers.read_table_of(spark, root, "silver", "ticker").select(*SILVER_TICKER_COLUMNS)
 
 
 def _gold(spark: SparkSession, tables_dir: str, label: str, start, durations: list[str]) -> str:
     root = new_work_dir(spark, label)
     _silver_trades(spark, tables_dir, root)
     layers.write_end_marker(spark, root, layers.marker_margin(*durations))
-    layers.await_all([start(layers.silver_trades_stream(spark, root), root)])
+    layers.await_all([start(layers.silver_trades_stream(spark, root, with_markers=True), root)])
     return root
 
 
@@ -90,14 +97,14 @@ def gold_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream one-minute VWAP bars sliding every 30 seconds into Gold; read them back."""
     root = _gold(spark, tables_dir, "gold_vwap",
                  lambda silver, r: layers.start_gold_vwap(silver, r, layers.backfill()), [BAR_WINDOW])
-    return spark.read.parquet(f"{root}/gold/vwap").select(*VWAP_COLUMNS)
+    return layers.read_gold(spark, root, "vwap")
 
 
 def gold_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream sliding volume bars with market share and rank into Gold; read them back."""
     root = _gold(spark, tables_dir, "gold_volume",
                  lambda silver, r: layers.start_gold_volume(silver, r, layers.backfill()), [BAR_WINDOW])
-    return spark.read.parquet(f"{root}/gold/volume").select(*VOLUME_COLUMNS)
+    return layers.read_gold(spark, root, "volume")
 
 
 def gold_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,24 +113,24 @@ def gold_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _gold(spark, tables_dir, "gold_arbitrage",
                  lambda silver, r: layers.start_gold_arbitrage(silver, fees, r, layers.backfill()),
                  [ARBITRAGE_WINDOW])
-    return spark.read.parquet(f"{root}/gold/arbitrage").select(*layers.GOLD_ARBITRAGE_COLUMNS)
+    return layers.read_gold(spark, root, "arbitrage")
 
 
 def gold_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream liquidity metrics of full books into Gold; read them back."""
     root = new_work_dir(spark, "gold_liquidity")
     _silver_books(spark, tables_dir, root)
-    books = read_stream(spark, f"{root}/silver/orderbook", schemas.SILVER_BOOKS)
+    books = layers.read_layer(spark, root, "silver", "orderbook")
     layers.await_all([layers.start_gold_liquidity(books, root, layers.backfill())])
-    return spark.read.parquet(f"{root}/gold/liquidity").select(*LIQUIDITY_COLUMNS)
+    return layers.read_gold(spark, root, "liquidity")
 
 
 def stream_dedupe_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze trades through watermark-bounded de-duplication; read the result back."""
     root = new_work_dir(spark, "dedupe_trades")
-    trades = read_stream(spark, table_path(tables_dir, "trades"), schemas.BRONZE_TRADES)
+    trades = _input(spark, tables_dir, "trades", schemas.BRONZE_TRADES)
     layers.await_all([layers.start_dedupe_trades(trades, root, layers.backfill())])
-    return spark.read.parquet(f"{root}/bronze/trades_deduplicated").select(*TRADE_IDENTITY)
+    return read_declared(spark, f"{root}/bronze/trades_deduplicated", schemas.BRONZE_TRADES).select(*TRADE_IDENTITY)
 
 
 def layered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,26 +139,34 @@ def layered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = layers.log_stream(spark, table_path(tables_dir, "log_records"))
     layers.backfill_layers(spark, root, log, _aliases(spark, tables_dir),
                            spark.read.parquet(table_path(tables_dir, "exchange_fees")))
-    tables = [("bronze", "trades"), ("bronze", "orderbook"), ("bronze", "ticker"),
-              ("silver", "normalized_prices"), ("silver", "orderbook"), ("silver", "ticker"),
-              ("gold", "vwap"), ("gold", "volume"), ("gold", "arbitrage"), ("gold", "liquidity")]
-    counts = []
-    for layer, table in tables:
-        path = f"{root}/{layer}/{table}"
-        if not _has_rows(path):
-            counts.append(spark.createDataFrame([(layer, table, 0)], "layer string, table string, rows bigint"))
-            continue
-        counts.append(spark.read.parquet(path).select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
-                                                      F.count(F.lit(1)).alias("rows")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def _has_rows(path: str) -> bool:
-    import os
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return True
-    return any(f.endswith(".parquet") for _, _, files in os.walk(local) for f in files)
+    tables = {key: layers.read_table_of(spark, root, *key) for key in layers.LAYER_TABLES}
+    tables |= {("gold", table): layers.read_gold(spark, root, table) for table in layers.GOLD_TABLES}
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(layer).alias("layer"), F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows"))
+        for (layer, table), rows in tables.items()])
+
+
+def gold_handover(spark: SparkSession, tables_dir: str, handover: str = "2024-03-05T00:00:00Z") -> DataFrame:
+    """Fill Gold from the trades and books received before ``handover``, then let the streams take over.
+
+    Later arrivals come as live input, from the same Bronze tables.  A window that the history has closed
+    keeps its rows; all others hold trades from both sides of the handover.  Returns the VWAP table.
+    """
+    root = new_work_dir(spark, "gold_handover")
+    fees = spark.read.parquet(table_path(tables_dir, "exchange_fees"))
+    aliases = _aliases(spark, tables_dir)
+    early = F.coalesce(F.col("kafka_timestamp") < F.lit(handover).cast("timestamp"), F.lit(False))
+    inputs = {"trades": "trades", "orderbook": "books", "ticker": "tickers"}
+
+    def receive(rows: Column) -> None:
+        for table, name in inputs.items():
+            arrived = spark.read.parquet(table_path(tables_dir, name)).where(rows)
+            arrived.write.mode("append").parquet(f"{root}/bronze/{table}")
+        layers.await_all(layers.start_silver(spark, root, aliases, layers.backfill(), FILES_PER_BATCH))
+
+    receive(early)
+    layers.write_gold_history(spark, root, fees)
+    receive(~early)
+    layers.write_end_marker(spark, root, layers.marker_margin(BAR_WINDOW, ARBITRAGE_WINDOW))
+    layers.await_all(layers.start_gold(spark, root, fees, layers.backfill(), with_markers=True))
+    return layers.read_gold(spark, root, "vwap")

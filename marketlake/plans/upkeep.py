@@ -27,7 +27,7 @@ def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "ticker_table")
     save(rows, path, mode="overwrite", partition_by=["exchange"])
     save(rows, path, mode="append", partition_by=["exchange"])
-    return scan(spark, path).select(*SNAPSHOT_COLUMNS)
+    return scan(spark, path, partition_by=["exchange"]).select(*SNAPSHOT_COLUMNS)
 
 
 def upsert_ticker_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ def compact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_folder(spark: SparkSession, source: str, partition_by: list[str] | None = None) -> DataFrame:
     """Compact the table at ``source`` into a new folder and read it back."""
     path = new_work_dir(spark, "compacted")
-    upkeep.compact(scan(spark, source), path, partition_by)
-    return scan(spark, path)
+    upkeep.compact(scan(spark, source, partition_by=partition_by or ()), path, partition_by)
+    return scan(spark, path, partition_by=partition_by or ())
 
 
 def zorder_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:

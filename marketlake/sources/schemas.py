@@ -159,3 +159,66 @@ SILVER_BOOKS = T.StructType([
     T.StructField("timestamp", T.LongType()),
     T.StructField("event_time", T.TimestampType()),
 ])
+
+# Columns of the Silver ticker table.
+SILVER_TICKERS = T.StructType([
+    T.StructField("standard_symbol", T.StringType()),
+    T.StructField("original_symbol", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    *[T.StructField(name, T.DoubleType()) for name in ("last_price", "open_price", "high_price", "low_price",
+                                                       "volume", "quote_volume", "price_change",
+                                                       "price_change_percent")],
+    T.StructField("num_trades", T.IntegerType()),
+    *[T.StructField(name, T.DoubleType()) for name in ("best_bid", "best_ask", "vwap")],
+    T.StructField("event_time", T.TimestampType()),
+])
+
+_BAR_KEY = [
+    T.StructField("standard_symbol", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("window_duration", T.StringType()),
+]
+
+# Gold tables.
+GOLD_VWAP = T.StructType([
+    *_BAR_KEY,
+    *[T.StructField(name, T.DoubleType()) for name in ("vwap", "total_volume", "total_value")],
+    T.StructField("num_trades", T.LongType()),
+    *[T.StructField(name, T.DoubleType()) for name in ("min_price", "max_price", "avg_price", "std_dev_price")],
+])
+
+GOLD_VOLUME = T.StructType([
+    *_BAR_KEY,
+    *[T.StructField(name, T.DoubleType()) for name in ("total_volume", "buy_volume", "sell_volume")],
+    T.StructField("num_trades", T.LongType()),
+    T.StructField("exchange_market_share", T.DoubleType()),
+    T.StructField("volume_rank", T.IntegerType()),
+])
+
+GOLD_LIQUIDITY = T.StructType([
+    T.StructField("standard_symbol", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    *[T.StructField(name, T.DoubleType()) for name in ("bid_price", "ask_price", "spread_absolute",
+                                                       "spread_percent", "bid_depth", "ask_depth", "total_depth",
+                                                       "depth_imbalance", "liquidity_score")],
+    T.StructField("orderbook_levels", T.IntegerType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+])
+
+GOLD_ARBITRAGE = T.StructType([
+    T.StructField("trading_pair", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("buy_exchange", T.StringType()),
+    T.StructField("buy_price", T.DoubleType()),
+    T.StructField("sell_exchange", T.StringType()),
+    *[T.StructField(name, T.DoubleType()) for name in ("sell_price", "spread_absolute", "spread_percent",
+                                                       "buy_fee_percent", "sell_fee_percent", "withdrawal_fee",
+                                                       "total_fees_percent", "net_profit_percent", "min_volume")],
+    T.StructField("detection_timestamp", T.TimestampType()),
+    T.StructField("recommended_action", T.StringType()),
+])

@@ -45,7 +45,7 @@ def test_watermark_steps_and_restart(spark):
     for i, (times, expected) in enumerate(steps):
         if times:
             _silver_rows(spark, times).write.mode("append").parquet(silver_path)
-        silver = layers.silver_trades_stream(spark, root, with_markers=False)
+        silver = layers.silver_trades_stream(spark, root)
         layers.await_all([layers.start_gold_vwap(silver, root, layers.backfill(), "1 minute", None)])
         gold = f"{root}/gold/vwap"
         got = {}
@@ -87,7 +87,7 @@ def test_late_rows_are_counted_and_complete_mode_is_idempotent(spark):
     day = datetime(2024, 1, 1)
     _silver_rows(spark, [day.replace(minute=5)]).write.mode("append").parquet(silver_path)
     _silver_rows(spark, [day.replace(minute=1)]).write.mode("append").parquet(silver_path)
-    counts = (layers.silver_trades_stream(spark, root, with_markers=False).withWatermark("event_time", "30 seconds")
+    counts = (layers.silver_trades_stream(spark, root).withWatermark("event_time", "30 seconds")
               .groupBy(F.window("event_time", "1 minute")).count())
     path = f"{root}/gold/counts"
     for _ in range(2):
@@ -122,7 +122,7 @@ def test_volume_totals_stream_equals_batch(spark, sf001):
     root = new_work_dir(spark, "test_totals")
     streams._silver_trades(spark, sf001, root)
     layers.write_end_marker(spark, root, layers.marker_margin("1 minute"))
-    silver = layers.silver_trades_stream(spark, root).withWatermark("event_time", "30 seconds")
+    silver = layers.silver_trades_stream(spark, root, with_markers=True).withWatermark("event_time", "30 seconds")
     q = layers.start_append(volume_all_exchanges(silver), f"{root}/gold/totals", f"{root}/_checkpoints/totals",
                             layers.backfill())
     layers.await_all([q])
@@ -136,7 +136,7 @@ def test_live_layers_start_and_resume_after_backfill(spark, sf001):
     log_path = table_path(sf001, "log_records")
     aliases = spark.read.parquet(table_path(sf001, "symbol_aliases"))
     fees = spark.read.parquet(table_path(sf001, "exchange_fees"))
-    layers.backfill_layers(spark, root, layers.log_stream(spark, log_path), aliases, fees, close_windows=False)
+    layers.backfill_layers(spark, root, layers.log_stream(spark, log_path), aliases, fees)
     before = spark.read.parquet(f"{root}/bronze/trades").count()
     queries = layers.start_layers(spark, root, layers.log_stream(spark, log_path), aliases, fees,
                                   layers.live("1 second"))
@@ -149,3 +149,44 @@ def test_live_layers_start_and_resume_after_backfill(spark, sf001):
         for q in queries:
             q.stop()
     assert spark.read.parquet(f"{root}/bronze/trades").count() == before
+
+
+def _received(spark, root, rows):
+    """Append made-up trades, given as (symbol, exchange, second, price), to the Bronze table."""
+    trades = spark.createDataFrame(
+        [{f.name: None for f in schemas.BRONZE_TRADES.fields}
+         | dict(symbol=symbol, exchange=exchange, price=price, volume=1.0, timestamp=1_700_000_040_000 + 1000 * second)
+         for symbol, exchange, second, price in rows], schemas.BRONZE_TRADES)
+    trades.write.mode("append").parquet(f"{root}/bronze/trades")
+
+
+def test_live_streams_go_on_where_the_history_ends(spark, sf001):
+    root = new_work_dir(spark, "test_handover")
+    aliases = spark.read.parquet(table_path(sf001, "symbol_aliases"))
+    fees = spark.read.parquet(table_path(sf001, "exchange_fees"))
+    _received(spark, root, [("A/USD", "x", 0, 1.0), ("A/USD", "x", 100, 2.0), ("", "x", 5, 3.0)])
+    for table, schema in (("orderbook", schemas.BRONZE_BOOKS), ("ticker", schemas.BRONZE_TICKERS)):
+        spark.createDataFrame([], schema).write.parquet(f"{root}/bronze/{table}")
+
+    def advance():
+        layers.await_all(layers.start_silver(spark, root, aliases, layers.backfill(), 1))
+
+    advance()
+    for _ in range(2):
+        layers.write_gold_history(spark, root, fees)
+    history = layers.read_gold(spark, root, "vwap").collect()
+    assert sorted((r.standard_symbol, r.window_start.timestamp() - 1_700_000_040) for r in history) == [
+        ("", -30), ("", 0), ("A/USD", -30), ("A/USD", 0)]
+    # Second 10 is too late for both of its windows; second 101 joins one that is open.
+    for rows in ([("A/USD", "x", 10, 50.0), ("A/USD", "x", 101, 4.0), ("A/USD", "x", 171, 7.0)],
+                 [("A/USD", "x", 1000, 1.0)]):
+        _received(spark, root, rows)
+        advance()
+        layers.await_all(layers.start_gold(spark, root, fees, layers.backfill()))
+    bars = {(r.standard_symbol, r.window_start.timestamp() - 1_700_000_040): (r.num_trades, r.max_price)
+            for r in layers.read_gold(spark, root, "vwap").collect()}
+    assert layers.read_gold(spark, root, "vwap").count() == len(bars)
+    assert bars == {("", -30): (1, 3.0), ("", 0): (1, 3.0), ("A/USD", -30): (1, 1.0), ("A/USD", 0): (1, 1.0),
+                    ("A/USD", 60): (2, 4.0), ("A/USD", 90): (2, 4.0), ("A/USD", 120): (1, 7.0),
+                    ("A/USD", 150): (1, 7.0)}
+    assert layers.read_gold(spark, root, "liquidity").count() == 0
