@@ -45,6 +45,10 @@ MIN_RECORDS_PER_BATCH = 10
 FRESHNESS_THRESHOLD_SECONDS = 60.0
 LATE_ARRIVAL_MS = 30_000
 
+# Tickers: gap to the traded price, and move since the opening price, that deserve attention.
+DRIFT_PERCENT = 0.5
+MOVE_PERCENT = 5.0
+
 # Table upkeep.
 RETENTION_HOURS = 168
 HISTORY_LIMIT = 10

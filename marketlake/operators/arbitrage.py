@@ -153,6 +153,27 @@ def recommended_actions(fee_rows: DataFrame, threshold_percent: float = ARBITRAG
     return rows.withColumn("recommended_action", action)
 
 
+def cross_pair_legs(trades: DataFrame, pair: str, other: str, duration: str = ARBITRAGE_WINDOW) -> DataFrame:
+    """Buy one pair and sell the other, in both directions, in windows where both traded.
+
+    Prices must be in one currency.  Only the cheapest and the dearest trade of a window count: a direction
+    whose two legs are on the same exchange is dropped.
+    """
+    best = best_price_windows(trades.where(F.col("standard_symbol").isin(pair, other)), duration)
+    row = F.struct(*[c for c in best.columns if c != "window"])
+    both = best.groupBy("window").agg(F.max(F.when(F.col("trading_pair") == pair, row)).alias("a"),
+                                      F.max(F.when(F.col("trading_pair") == other, row)).alias("b"))
+
+    def direction(buy: str, sell: str) -> Column:
+        return F.struct(F.col(f"{buy}.trading_pair").alias("buy_pair"), F.col(f"{sell}.trading_pair").alias("sell_pair"),
+                        *[F.col(f"{buy}.buy_{c}") for c in ("exchange", "price", "volume")],
+                        *[F.col(f"{sell}.sell_{c}") for c in ("exchange", "price", "volume")])
+
+    rows = both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
+        *flatten_window(), F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    return cross_exchange_legs(rows)
+
+
 def leg_scores(book_metrics: DataFrame, duration: str = ARBITRAGE_WINDOW) -> DataFrame:
     """Liquidity score of the latest full book per window, symbol and exchange.
 

@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_WINDOW, MULTI_WINDOWS
-from marketlake.functions.times import flatten_window, utc_day, window_spans
+from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_WINDOW, DRIFT_PERCENT, MULTI_WINDOWS
+from marketlake.functions.times import flatten_window, utc_day, utc_floor, window_spans
 
 
 def _window(duration: str, slide: str | None) -> Column:
@@ -272,3 +272,21 @@ def trade_size_quantiles(trades: DataFrame, quantiles: Sequence[float] = (0.5, 0
             .agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
             .select("day", "standard_symbol", "exchange", "trades",
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+
+
+def ticker_drift(tickers: DataFrame, minute_bars: DataFrame, threshold_percent: float = DRIFT_PERCENT) -> DataFrame:
+    """Gap between each ticker price and the same exchange's VWAP of that minute, in percent.
+
+    ``minute_bars`` are tumbling one-minute VWAP bars, one per key, so tickers are never multiplied.  A ticker
+    without a bar has a NULL drift and does not count as diverging.
+    """
+    known = minute_bars.select(F.col("exchange").alias("_exchange"), F.col("standard_symbol").alias("_symbol"),
+                               F.col("window_start").alias("_minute"), "vwap")
+    prices = tickers.select("exchange", "standard_symbol", "event_time", "last_price")
+    joined = prices.join(known, F.col("exchange").eqNullSafe(F.col("_exchange"))
+                         & F.col("standard_symbol").eqNullSafe(F.col("_symbol"))
+                         & (utc_floor("event_time", 60) == F.col("_minute")), "left")
+    drift = F.try_divide(F.col("last_price") - F.col("vwap"), F.col("vwap")) * F.lit(100.0)
+    return joined.select("exchange", "standard_symbol", "event_time", "last_price", "vwap",
+                         drift.alias("drift_percent"),
+                         F.coalesce(F.abs(drift) > threshold_percent, F.lit(False)).alias("diverging"))

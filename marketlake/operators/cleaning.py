@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.config import TRACKED_PAIRS
+from marketlake.config import MOVE_PERCENT, TRACKED_PAIRS
 from marketlake.functions.scores import quality_score
 from marketlake.functions.symbols import base_currency, quote_currency, with_alias_match, with_standard_symbol
 from marketlake.functions.times import millis_to_timestamp
@@ -105,6 +105,15 @@ def silver_tickers(tickers: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def price_moves(tickers: DataFrame, threshold_percent: float = MOVE_PERCENT) -> DataFrame:
+    """Silver tickers whose last price is at least ``threshold_percent`` away from a positive opening price."""
+    change = (F.col("last_price") - F.col("open_price")) / F.col("open_price") * F.lit(100.0)
+    return (tickers.where(F.col("open_price") > 0).withColumn("change_percent", change)
+            .where(F.abs("change_percent") >= threshold_percent)
+            .select("standard_symbol", "exchange", "event_time", "last_price", "open_price", "change_percent",
+                    F.when(F.col("change_percent") > 0, "up").otherwise("down").alias("direction")))
+
+
 def currency_pairs(trades: DataFrame, aliases: DataFrame) -> DataFrame:
     """Base and quote currency of every distinct (exchange, symbol) in the feed.
 

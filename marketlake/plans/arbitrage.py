@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.config import ARBITRAGE_MIN_VOLUME, ARBITRAGE_THRESHOLD_PERCENT
 from marketlake.operators import arbitrage as arb
 from marketlake.operators.books import book_liquidity, full_books
+from marketlake.operators.cleaning import with_price_usd
 from marketlake.plans.inputs import load, silver_book_rows, silver_trade_rows
 
 
@@ -64,3 +67,16 @@ def gated_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "sell_fee_percent", "withdrawal_fee", "net_profit_percent", "min_volume",
                            "window_start", "window_end", "detection_timestamp", "liquidity_check_passed",
                            "recommended_action"])
+
+
+def eur_usd_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying BTC for euros and selling it for dollars, or the reverse, with all prices in dollars."""
+    priced = with_price_usd(silver_trade_rows(spark, tables_dir), load(spark, tables_dir, "usd_rates"))
+    trades = priced.where(F.col("price_usd").isNotNull()).withColumn("price", F.col("price_usd"))
+    legs = arb.cross_pair_legs(trades, "BTC/EUR", "BTC/USD")
+    rows = arb.with_net_profit(arb.with_fees(legs, load(spark, tables_dir, "exchange_fees")))
+    worthwhile = ((F.col("net_profit_percent") > ARBITRAGE_THRESHOLD_PERCENT)
+                  & (F.col("min_volume") >= ARBITRAGE_MIN_VOLUME))
+    return rows.select("window_start", "window_end", "buy_pair", "sell_pair", "buy_exchange", "buy_price",
+                       "sell_exchange", "sell_price", "spread_percent", "net_profit_percent", "min_volume",
+                       F.coalesce(worthwhile, F.lit(False)).alias("is_opportunity"))

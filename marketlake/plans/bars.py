@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.config import BAR_SLIDE, BAR_WINDOW
 from marketlake.functions.times import millis_to_timestamp
 from marketlake.operators import bars
-from marketlake.operators.cleaning import clamped_volume, valid_trades, with_standard_symbol
+from marketlake.operators.cleaning import clamped_volume, valid_tickers, valid_trades, with_standard_symbol
 from marketlake.plans.inputs import load, silver_trade_rows
 
 
@@ -68,3 +68,11 @@ def price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily median, 90th and 99th percentile trade size per symbol and exchange."""
     return bars.trade_size_quantiles(silver_trade_rows(spark, tables_dir))
+
+
+def ticker_trade_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap between each ticker's last price and its exchange's own one-minute VWAP."""
+    tickers = with_standard_symbol(valid_tickers(load(spark, tables_dir, "tickers")),
+                                   load(spark, tables_dir, "symbol_aliases"))
+    timed = tickers.withColumn("event_time", F.coalesce(millis_to_timestamp("timestamp"), "kafka_timestamp"))
+    return bars.ticker_drift(timed, vwap_tumbling(spark, tables_dir))

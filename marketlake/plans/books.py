@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import books as ob
+from marketlake.operators import quotes
 from marketlake.plans.inputs import load, silver_book_rows
 
 
@@ -33,3 +34,6 @@ def quote_spread_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.quote_spread_summary(load(spark, tables_dir, "quotes"))
 
 
+def effective_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of each trade against the best bid and ask that stood at that moment."""
+    return quotes.effective_spread(load(spark, tables_dir, "trades"), load(spark, tables_dir, "quotes"))

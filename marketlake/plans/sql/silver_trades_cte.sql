@@ -1,6 +1,6 @@
 {{alias_lookup}},
 silver AS (
-    SELECT t.exchange, t.symbol AS original_symbol, t.price, t.side, t.trade_id, t."timestamp",
+    SELECT t.exchange, t.symbol AS original_symbol, t.price, t.side, t.trade_id, t."timestamp", t.kafka_timestamp,
            CASE WHEN t.symbol IS NULL THEN NULL WHEN l.a_sym IS NOT NULL THEN l.a_std ELSE t.symbol END AS standard_symbol,
            CASE WHEN t.volume < 0 THEN 0.0 ELSE t.volume END AS volume,
            epoch_ms(t."timestamp") AS event_time,

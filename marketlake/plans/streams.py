@@ -77,11 +77,15 @@ def silver_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_table_of(spark, root, "silver", "orderbook").select(*SILVER_BOOK_COLUMNS)
 
 
+def _silver_tickers(spark: SparkSession, tables_dir: str, root: str) -> None:
+    tickers = _input(spark, tables_dir, "tickers", schemas.BRONZE_TICKERS)
+    layers.await_all([layers.start_silver_tickers(tickers, _aliases(spark, tables_dir), root, layers.backfill())])
+
+
 def silver_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze tickers into the Silver ticker table; read it back."""
     root = new_work_dir(spark, "silver_tickers")
-    tickers = _input(spark, tables_dir, "tickers", schemas.BRONZE_TICKERS)
-    layers.await_all([layers.start_silver_tickers(tickers, _aliases(spark, tables_dir), root, layers.backfill())])
+    _silver_tickers(spark, tables_dir, root)
     return layers.read_table_of(spark, root, "silver", "ticker").select(*SILVER_TICKER_COLUMNS)
 
 
@@ -125,6 +129,15 @@ def gold_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_gold(spark, root, "liquidity")
 
 
+def price_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the Silver tickers into alerts on prices 5 percent or more away from the opening price."""
+    root = new_work_dir(spark, "price_alerts")
+    _silver_tickers(spark, tables_dir, root)
+    layers.await_all([layers.start_price_alerts(layers.read_layer(spark, root, "silver", "ticker"), root,
+                                                layers.backfill())])
+    return read_declared(spark, f"{root}/gold/alerts", schemas.PRICE_ALERTS)
+
+
 def stream_dedupe_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze trades through watermark-bounded de-duplication; read the result back."""
     root = new_work_dir(spark, "dedupe_trades")

@@ -222,3 +222,13 @@ GOLD_ARBITRAGE = T.StructType([
     T.StructField("detection_timestamp", T.TimestampType()),
     T.StructField("recommended_action", T.StringType()),
 ])
+
+PRICE_ALERTS = T.StructType([
+    T.StructField("standard_symbol", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("last_price", T.DoubleType()),
+    T.StructField("open_price", T.DoubleType()),
+    T.StructField("change_percent", T.DoubleType()),
+    T.StructField("direction", T.StringType()),
+])

@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_SLIDE, BAR_WINDOW, WATERMARK_DELAY
+from marketlake.config import ARBITRAGE_WINDOW, BAR_LABEL, BAR_SLIDE, BAR_WINDOW, MOVE_PERCENT, WATERMARK_DELAY
 from marketlake.functions.times import interval_micros, millis_to_timestamp
 from marketlake.operators import arbitrage as arb
 from marketlake.operators import bars
 from marketlake.operators.books import book_liquidity, full_books
-from marketlake.operators.cleaning import silver_books, silver_tickers, silver_trades
+from marketlake.operators.cleaning import price_moves, silver_books, silver_tickers, silver_trades
 from marketlake.operators.dedupe import TRADE_IDENTITY
 from marketlake.sources import schemas
 from marketlake.sources.messages import parse_book_messages, parse_ticker_messages, parse_trade_messages
@@ -203,6 +203,13 @@ def start_gold_arbitrage(silver: DataFrame, fees: DataFrame, root: str, trigger:
                         trigger)
 
 
+def start_price_alerts(tickers: DataFrame, root: str, trigger: Trigger,
+                       threshold_percent: float = MOVE_PERCENT) -> StreamingQuery:
+    """Silver tickers far from their opening price into the ``alerts`` table; stateless."""
+    return start_append(price_moves(tickers, threshold_percent), f"{root}/gold/alerts",
+                        f"{root}/_checkpoints/price_alerts", trigger)
+
+
 def start_dedupe_trades(trades: DataFrame, root: str, trigger: Trigger, delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Drop repeated deliveries of a trade from the Bronze stream, state bounded by the watermark.
 
