@@ -4,21 +4,24 @@ Patterns find mail addresses, network addresses, card and phone numbers.  Each d
 protected entity.  The corpus then shows which words near an entity reveal it: if a word hardly occurs
 without the entity, reading the word is as good as reading the entity.  The pointwise mutual
 information of the two, as a share of the entity's own information, measures that.  Words above the
-disclosure threshold are treated as personal data too.
+disclosure threshold are treated as personal data too, wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.spans import SPANS, SPANS_ARROW, Span, in_order
 from marketlake.llm.tables import stored, unused_name
-from marketlake.llm.words import in_slices
+from marketlake.llm.words import ALPHANUMERIC, in_slices, slices, split_words, word_hashes
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "term")
@@ -39,9 +42,9 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _UPPER, _DOWN = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TO_LOWER = str.maketrans(_UPPER, _DOWN)
 
-_CONTEXTS = "array<struct<entity:long,left:string,right:string,word:string,start:int,end:int>>"
+_CONTEXTS = "array<struct<entity:long,left:string,right:string,word:string>>"
 _CONTEXTS_ARROW = pa.list_(pa.struct([("entity", pa.int64()), ("left", pa.string()), ("right", pa.string()),
-                                      ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+                                      ("word", pa.string())]))
 
 
 def passes_luhn(digits: str) -> bool:
@@ -95,9 +98,8 @@ def entity_contexts(text: str, spans: list[Span], context_words: int = CONTEXT_W
             if len(after) == context_words:
                 break
         edges = [m[-k][0].translate(_TO_LOWER) if m else "" for m, k in ((before, len(before)), (after, 1))]
-        out += [{"entity": entity, "left": edges[0], "right": edges[1], "word": m[0].translate(_TO_LOWER),
-                 "start": m.start(), "end": m.end()} for m in (*before, *after)
-                if not any(s < m.end() and m.start() < e for s, e in covered)]
+        out += [{"entity": entity, "left": edges[0], "right": edges[1], "word": m[0].translate(_TO_LOWER)}
+                for m in (*before, *after) if not any(s < m.end() and m.start() < e for s, e in covered)]
     return out
 
 
@@ -161,13 +163,69 @@ def _word_counts(texts: DataFrame, text: str) -> DataFrame:
     return words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
 
 
+_PLACES = "array<struct<word:string,start:int,end:int>>"
+_PLACES_ARROW = pa.list_(pa.struct([("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+
+def _probes(words: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each word hash in a table whose size is a power of two."""
+    mask = np.uint64(len(table) - 1)
+    return words & mask, words >> np.uint64(32) & mask
+
+
+def _word_table(words: DataFrame) -> np.ndarray:
+    """A table that tells most other words from the given ones."""
+    given = words.toArrow()["word"].cast(pa.string())
+    table = np.zeros(1 << max(16, (16 * len(given)).bit_length()), bool)
+    for chunk in given.chunks:
+        for part in slices(chunk):
+            for place in _probes(word_hashes(split_words(part, ALPHANUMERIC)), table):
+                table[place] = True
+    return table
+
+
+def _places_in(table: np.ndarray, texts: pa.Array) -> pa.Array:
+    texts = pc.fill_null(texts, "")
+    words = split_words(texts, ALPHANUMERIC)
+    first, second = _probes(word_hashes(words), table)
+    hits = np.flatnonzero(table[first] & table[second])
+    points = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]
+    bounds = np.searchsorted(hits, words.first)
+    sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+    opens = np.cumsum(sizes) - sizes
+    out: list[list[dict]] = []
+    for k, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        covered = [(s, e) for _, s, e in find_personal_data(texts[k].as_py())] if hi > lo else []
+        places = [(words.data[words.starts[i]:words.ends[i]].tobytes().decode(), int(points[words.starts[i]] - opens[k]),
+                   int(points[words.ends[i]] - opens[k])) for i in hits[lo:hi]]
+        out.append([{"word": w, "start": s, "end": e} for w, s, e in places if not any(a < e and s < b for a, b in covered)])
+    return pa.array(out, _PLACES_ARROW)
+
+
+def _word_places(text: Column, table: Broadcast) -> Column:
+    """Where words of the table, and a few others, stand outside the pattern kinds."""
+
+    @F.arrow_udf(_PLACES)
+    def places(texts: pa.Array) -> pa.Array:
+        return in_slices(lambda part: _places_in(table.value, part), texts)
+
+    return places(text)
+
+
 def _term_spans(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
-    """Spans of revealing terms, as one array for each distinct text that has some."""
+    """Spans of revealing terms, as one array for each distinct text that has some.
+
+    A term is marked in all texts: it discloses most where the entity itself is not named.
+    """
     mentions = stored(found.select("text_hash", F.explode("contexts").alias("c")).select("text_hash", "c.*")
-                      .groupBy("text_hash", "entity", "left", "right", "word", "start", "end")
+                      .groupBy("text_hash", "entity", "left", "right", "word")
                       .agg(F.count("*").alias("copies")), "entity_contexts")
     terms = revealing_terms(mentions, stored(_word_counts(docs, text), "word_counts"))
-    spans = mentions.join(terms, ["entity", "word"]).select(
+    words = stored(terms.select("word").distinct(), "revealing_words")
+    table = docs.sparkSession.sparkContext.broadcast(_word_table(words))
+    hashed = F.xxhash64(F.coalesce(text, F.lit("")))
+    places = docs.select(hashed.alias("text_hash"), F.explode(_word_places(F.col(text), table)).alias("p"))
+    spans = places.select("text_hash", "p.*").join(words, "word").select(
         "text_hash", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span")).distinct()
     return stored(spans.groupBy("text_hash").agg(F.collect_list("span").alias("terms")), "revealing_spans")
 
