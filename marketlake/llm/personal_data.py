@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.spans import SPANS, SPANS_ARROW, Span, in_order
 from marketlake.llm.tables import stored, unused_name
-from marketlake.llm.words import ALPHANUMERIC, in_slices, slices, split_words, word_hashes
+from marketlake.llm.words import ALPHANUMERIC, in_slices, mix, slices, split_words, word_hashes
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "term")
 
 #: Words on either side of an entity that may reveal it.
 CONTEXT_WORDS = 8
-#: Unrelated contexts in which a word must accompany an entity before it counts as revealing.
+#: Unrelated texts in which a word must accompany an entity before it counts as revealing.
 MIN_CONTEXTS = 3
 #: Share of an entity's information that a word may give away.
 MAX_DISCLOSURE = 0.9
@@ -42,9 +42,11 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _UPPER, _DOWN = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TO_LOWER = str.maketrans(_UPPER, _DOWN)
 
-_CONTEXTS = "array<struct<entity:long,left:string,right:string,word:string>>"
-_CONTEXTS_ARROW = pa.list_(pa.struct([("entity", pa.int64()), ("left", pa.string()), ("right", pa.string()),
-                                      ("word", pa.string())]))
+_CONTEXTS = "array<struct<entity:long,word:string>>"
+_CONTEXTS_ARROW = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.string())]))
+
+#: Samples of a text's runs of four words.  Lightly edited copies have most of them in common.
+MARKS = 5
 
 
 def passes_luhn(digits: str) -> bool:
@@ -84,7 +86,7 @@ def find_personal_data(text: str) -> list[Span]:
 
 
 def entity_contexts(text: str, spans: list[Span], context_words: int = CONTEXT_WORDS) -> list[dict]:
-    """The words around each span, with the entity's hash and the outermost words of its context."""
+    """The words around each span, with the entity's hash."""
     out = []
     covered = [(s, e) for _, s, e in spans]
     for _, start, end in spans:
@@ -97,12 +99,29 @@ def entity_contexts(text: str, spans: list[Span], context_words: int = CONTEXT_W
             after.append(m)
             if len(after) == context_words:
                 break
-        edges = [m[-k][0].translate(_TO_LOWER) if m else "" for m, k in ((before, len(before)), (after, 1))]
-        out += [{"entity": entity, "left": edges[0], "right": edges[1], "word": m[0].translate(_TO_LOWER)}
+        out += [{"entity": entity, "word": m[0].translate(_TO_LOWER)}
                 for m in (*before, *after) if not any(s < m.end() and m.start() < e for s, e in covered)]
     return out
 
 
+def text_marks(texts: pa.Array) -> np.ndarray:
+    """``MARKS`` samples of each text's runs of four words, by least hash; 0 for texts without words."""
+    words = split_words(pc.fill_null(texts, ""), ALPHANUMERIC)
+    hashes = word_hashes(words)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    runs = hashes.copy()
+    for k in range(1, 4):
+        inside = text[k:] == text[:-k]
+        runs[:-k][inside] = (runs[:-k] * np.uint64(0x9E3779B97F4A7C15) + hashes[k:])[inside]
+    filled = np.diff(words.first) > 0
+    out = np.zeros((len(texts), MARKS), np.int32)
+    if filled.any():
+        for k in range(MARKS):
+            least = np.minimum.reduceat(mix(runs + np.uint64(k + 1)), words.first[:-1][filled])
+            out[filled, k] = mix(least).astype(np.uint32).view(np.int32)
+    return out
+
+
 def _spans_and_contexts(texts: pa.Array) -> pa.Array:
     spans, contexts = [], []
     for value in texts:
@@ -110,14 +129,15 @@ def _spans_and_contexts(texts: pa.Array) -> pa.Array:
         own = find_personal_data(plain)
         spans.append(in_order(own, KINDS))
         contexts.append(entity_contexts(plain, own))
-    return pa.StructArray.from_arrays([pa.array(spans, SPANS_ARROW), pa.array(contexts, _CONTEXTS_ARROW)],
-                                      ["spans", "contexts"])
+    marks = pa.array(list(text_marks(texts)), pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([pa.array(spans, SPANS_ARROW), pa.array(contexts, _CONTEXTS_ARROW), marks],
+                                      ["spans", "contexts", "marks"])
 
 
 def _found(text: Column) -> Column:
-    """``spans`` of the pattern kinds and ``contexts`` of a text column."""
+    """``spans`` of the pattern kinds, ``contexts`` and ``marks`` of a text column."""
 
-    @F.arrow_udf(f"struct<spans:{SPANS},contexts:{_CONTEXTS}>")
+    @F.arrow_udf(f"struct<spans:{SPANS},contexts:{_CONTEXTS},marks:array<int>>")
     def found(texts: pa.Array) -> pa.Array:
         return in_slices(_spans_and_contexts, texts)
 
@@ -125,16 +145,17 @@ def _found(text: Column) -> Column:
 
 
 def _unrelated(mentions: DataFrame) -> DataFrame:
-    """Contexts of an entity that share neither end with its most frequent context.
+    """Texts with an entity that share less than half of the marks that are most frequent among its texts.
 
-    Copies and lightly edited copies of one text share an end, so they count as one context together.
+    Copies and lightly edited copies of one text share most marks, so they count as one text together.
     """
-    ends = mentions.select("entity", "left", "right", "text_hash").distinct()
-    for side in ("left", "right"):
-        counts = ends.groupBy("entity", side).agg(F.count("*").alias("n"))
-        top = counts.groupBy("entity").agg(F.max_by(side, F.struct("n", side)).alias(f"top_{side}"))
-        ends = ends.join(top, "entity")
-    return ends.where("left <> top_left and right <> top_right").select("entity", "left", "right").distinct()
+    texts = mentions.select("entity", "text_hash", "marks").distinct()
+    marks = texts.select("entity", "text_hash", F.posexplode("marks").alias("k", "mark"))
+    top = marks.groupBy("entity", "k", "mark").agg(F.count("*").alias("n")).groupBy("entity", "k").agg(
+        F.max_by("mark", F.struct("n", "mark")).alias("top"))
+    top = top.groupBy("entity").agg(F.array_sort(F.collect_list(F.struct("k", "top"))).alias("tops"))
+    shared = F.size(F.filter(F.zip_with("marks", "tops", lambda m, t: m == t["top"]), lambda same: same))
+    return texts.join(top, "entity").where(shared * 2 < MARKS).select("entity", "text_hash")
 
 
 def revealing_terms(mentions: DataFrame, words: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
@@ -145,8 +166,8 @@ def revealing_terms(mentions: DataFrame, words: DataFrame, max_disclosure: float
     ``words`` has the columns ``word`` and ``n``, its count in the corpus.
     """
     unrelated = _unrelated(mentions)
-    near = mentions.join(unrelated, ["entity", "left", "right"]).groupBy("entity", "word").agg(
-        F.count_distinct("left", "right").alias("contexts")).where(F.col("contexts") >= min_contexts - 1)
+    near = mentions.join(unrelated, ["entity", "text_hash"]).groupBy("entity", "word").agg(
+        F.count_distinct("marks").alias("contexts")).where(F.col("contexts") >= min_contexts - 1)
     near = stored(near, "candidate_terms")
     together = mentions.groupBy("entity", "word").agg(F.sum("copies").alias("together"))
     seen = mentions.groupBy("entity").agg((F.sum("copies") / CONTEXT_WORDS / 2).alias("seen"))
@@ -217,8 +238,8 @@ def _term_spans(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
 
     A term is marked in all texts: it discloses most where the entity itself is not named.
     """
-    mentions = stored(found.select("text_hash", F.explode("contexts").alias("c")).select("text_hash", "c.*")
-                      .groupBy("text_hash", "entity", "left", "right", "word")
+    mentions = stored(found.select("text_hash", "marks", F.explode("contexts").alias("c"))
+                      .groupBy("text_hash", "marks", "c.entity", "c.word")
                       .agg(F.count("*").alias("copies")), "entity_contexts")
     terms = revealing_terms(mentions, stored(_word_counts(docs, text), "word_counts"))
     words = stored(terms.select("word").distinct(), "revealing_words")
@@ -291,7 +312,7 @@ def remove_personal_data(docs: DataFrame, text: str = "text", length: str | None
     Null texts stay null.  Rows, their number and all other columns stay as they are.
     """
     hashed = F.xxhash64(F.coalesce(text, F.lit("")))
-    found = docs.select(hashed.alias("text_hash"), _found(F.col(text)).alias("f")).select("text_hash", "f.contexts")
+    found = docs.select(hashed.alias("text_hash"), _found(F.col(text)).alias("f")).select("text_hash", "f.*")
     terms = _term_spans(docs, found, text)
     key, more = unused_name(docs, "text_hash"), unused_name(docs, "terms")
     terms = terms.select(F.col("text_hash").alias(key), F.col("terms").alias(more))
