@@ -1,46 +1,55 @@
 """Licence recognition by sentences and ordered rules.
 
-A text is cut into sentences and each is normalised.  Known licence sentences turn into
-short identifiers.  A licence is reported where the sequence of identifiers matches
-one of its rules, in order.  All of it is built-in Spark expressions on single rows.
+A text is normalised, with marks between its sentences.  Known licence sentences turn into short
+identifiers, also within longer sentences, in comments and across wrapped lines.  A licence is
+reported where the sequence of identifiers matches one of its rules, in order.  All of it is
+built-in Spark expressions on single rows.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised licence sentences as patterns: lower-case words with single spaces.  ``{..}`` marks what may vary.
+_UNDER = r"(released|licensed|distributed) under (a |the )?"
+
+
+def _named(licence: str) -> str:
+    """A licence's name after words that grant it, or as a whole sentence."""
+    return rf"({_UNDER}{licence}|(?<![^|])(this (work|file|text|document) is )?{licence}(?![^|]))"
+
+
+#: Normalised licence sentences as patterns: lower-case words.  A space also stands for the end of a sentence or line.
 SENTENCES = {
     "ApacheTwo": r"(this (work|file|software|project) is )?licensed under the apache license,? version 2( 0)?"
                  r"( the license)?",
     "ApacheComply": r"you may not use this file except in compliance with the license",
-    "ApacheCopy": r"you may obtain a copy of the license at( .*)?",
+    "ApacheCopy": r"you may obtain a copy of the license at",
     "AsIsBasis": r"unless required by applicable law or agreed to in writing,? software distributed under the license "
-                 r"is distributed on an as is basis.*",
+                 r"is distributed on an as is basis",
     "LimitsClause": r"see the license for the specific language governing permissions and limitations under the license",
-    "MITRef": r"((this (work|file|software|project) is )?(released|licensed|distributed) under the )?mit license",
-    "MITGrant": r"permission is hereby granted,? free of charge,? to any person obtaining a copy of this software.*",
-    "MITNotice": r"the above copyright notice and this permission notice shall be included in all copies.*",
-    "MITWarranty": r"the software is provided as is,? without warranty of any kind.*",
-    "GPLRef": r"((this (work|file|software|project) is )?(released|licensed|distributed) under the )?"
-              r"gnu general public license,? (version|v) ?[0-9]+( [0-9]+)?( or later)?",
+    "MITRef": _named("mit license"),
+    "MITGrant": r"permission is hereby granted,? free of charge,? to any person obtaining a copy of this software",
+    "MITNotice": r"the above copyright notice and this permission notice shall be included in all copies",
+    "MITWarranty": r"the software is provided as is,? without warranty of any kind",
+    "GPLRef": _named(r"gnu general public license,? (version|v) ?[0-9]+( [0-9]+)?( or later)?"),
     "GPLGrant": r"this program is free software you can redistribute it and or modify it under the terms of the "
-                r"gnu general public license as published by the free software foundation.*",
-    "GPLHope": r"this program is distributed in the hope that it will be useful,? but without any warranty.*",
-    "GPLCopy": r"you should have received a copy of the gnu general public license along with this program.*",
-    "CCRef": r"(this (work|file|text|document) is )?(released |licensed )?(under )?(a |the )?"
-             r"(cc|creative commons)[ -](by|attribution|zero|0)([ -](nc|sa|nd|noncommercial|sharealike|noderivatives))*"
-             r"( [0-9]+ [0-9]+)?( license)?",
+                r"gnu general public license as published by the free software foundation",
+    "GPLHope": r"this program is distributed in the hope that it will be useful,? but without any warranty",
+    "GPLCopy": r"you should have received a copy of the gnu general public license along with this program",
+    "CCRef": _named(r"(cc|creative commons)[ -](by|attribution|zero|0)"
+                    r"([ -](nc|sa|nd|noncommercial|sharealike|noderivatives))*( [0-9]+ [0-9]+)?( license)?"),
     "BSDRedistribute": r"redistribution and use in source and binary forms,? with or without modification,? "
-                       r"are permitted provided that the following conditions are met.*",
-    "BSDSource": r"(1 )?redistributions of source code must retain the above copyright notice.*",
-    "BSDBinary": r"(2 )?redistributions in binary form must reproduce the above copyright notice.*",
-    "BSDEndorse": r"(3 )?neither the name of .* may be used to endorse or promote products.*",
+                       r"are permitted provided that the following conditions are met",
+    "BSDSource": r"(1 )?redistributions of source code must retain the above copyright notice",
+    "BSDBinary": r"(2 )?redistributions in binary form must reproduce the above copyright notice",
+    "BSDEndorse": r"(3 )?neither the name of .{1,300}? may be used to endorse or promote products",
     "MPLRef": r"this source code form is subject to the terms of the mozilla public license,? v(ersion)? ?2 0",
     "PublicDomain": r"this (work|file|software) (is|has been) (released into|dedicated to|placed in|in) "
                     r"the public domain",
-    "AllRights": r"(copyright .*)?all rights reserved",
+    "AllRights": r"all rights reserved",
 }
 
 #: A licence and the ordered sentence identifiers that give it; other licence sentences may follow, not intervene.
@@ -56,32 +65,36 @@ RULES = (
     ("Proprietary", "AllRights"),
 )
 
-#: A sentence without any of these is no licence sentence, so its patterns need not be tried.
-MARKERS = (r"licen|permission|copyright|warranty|redistribut|free\s+software|public\s+domain|rights\s+reserved"
+#: A text without any of these has no licence sentence, so the patterns need not be tried.
+MARKERS = (r"(?i)licen|permission|copyright|warranty|redistribut|free\s+software|public\s+domain|rights\s+reserved"
            r"|creative\s+commons|\bcc\b|neither\s+the\s+name")
 
 
-def marked_sentences(text: Column) -> Column:
-    """Sentences with a licence marker, normalised: lower case, no punctuation but commas, single spaces.
+def normalised(text: Column) -> Column:
+    """Lower-case words with commas and hyphens, one space between words and one bar between sentences.
 
     A sentence ends at a full stop, exclamation or question mark before white space, at a colon or semicolon
     at a line's end, and at a line's end that is followed by an empty line or a capital letter.
     """
-    parts = F.split(text, r"[.!?]+(?=\s|$)|[:;]?[ \t]*\r?\n(?=\s*(\r?\n|\p{Lu}|$))")
-    marked = F.filter(parts, lambda s: F.lower(s).rlike(MARKERS))
-    return F.transform(marked, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N},-]+", " ")))
+    marked = F.regexp_replace(F.regexp_replace(text, r"\|", " "),
+                              r"[.!?]+(?=\s|$)|[:;]?[ \t]*\r?\n(?=\s*(\r?\n|\p{Lu}|$))", "|")
+    plain = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N},|-]+|(?<![\p{L}\p{N}])-+|-+(?![\p{L}\p{N}])", " ")
+    return F.regexp_replace(F.regexp_replace(plain, r" *\|[| ]*", "|"), " +", " ")
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
+    patterns = {name: re.sub(r"(?<!\[) ", "[ |]", pattern) for name, pattern in SENTENCES.items()}
+    known = rf"(?<![\p{{L}}\p{{N}}])({'|'.join(patterns.values())})(?![\p{{L}}\p{{N}}])"
 
     def identify(sentence: Column) -> Column:
         found = F.lit(None).cast("string")
-        for name, pattern in reversed(SENTENCES.items()):
+        for name, pattern in reversed(patterns.items()):
             found = F.when(sentence.rlike(f"^({pattern})$"), F.lit(name)).otherwise(found)
         return found
 
-    return F.filter(F.transform(marked_sentences(text), identify), lambda s: s.isNotNull())
+    sentences = F.when(text.rlike(MARKERS), F.regexp_extract_all(normalised(text), F.lit(known), F.lit(0)))
+    return F.coalesce(F.transform(sentences, identify), F.array().cast("array<string>"))
 
 
 def licenses(ids: Column) -> Column:
