@@ -23,7 +23,10 @@ _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_HEX_BYTES = re.compile(r"[0-9A-Fa-f]{32,}")
+#: Keys in JSON and settings files have their line breaks, and sometimes slashes, escaped.
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END \1-----")
+_ESCAPE = re.compile(r"\\+(?:[nr]|(?=/))")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _SSH_MAGIC = b"openssh-key-v1\0"
@@ -99,14 +102,14 @@ def find_secrets(text: str) -> list[Span]:
         out += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     if "AKIA" in text:
         out += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
-    for m in _HEX.finditer(text):
-        out.append(("hex", *m.span()))
+    out += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    for m in _HEX_BYTES.finditer(text):
         data = bytes.fromhex(m[0][:len(m[0]) // 2 * 2])
         if is_der_key(data) or is_ssh_key(data):
             out.append(("private_key", *m.span()))
     if "-----BEGIN" in text:
         for m in _PEM.finditer(text):
-            data = _decoded(m[2])
+            data = _decoded(_ESCAPE.sub("", m[2]))
             if is_der_key(data) or is_ssh_key(data):
                 out.append(("private_key", *m.span()))
     pems = [(s, e) for k, s, e in out if k == "private_key"]
