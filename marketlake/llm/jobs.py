@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (benchmark_overlap, credentials, licenses, ngram_model, personal_data, quality, shards,
+from marketlake.llm import (benchmark_overlap, chat, credentials, licenses, ngram_model, personal_data, quality, shards,
                             simhash)
 from marketlake.llm.sentence_pieces import Pieces
 from marketlake.llm.spans import as_text, of_kinds
@@ -111,3 +111,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.learn_quality(docs, _table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Sizes and digests of all formatted conversations, read back from the formatted text and its loss flags."""
+    said = F.transform(chat.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = chat.format_chats(turns).select(
+        "conv_id", said.alias("said"), chat.learned_text(F.col("segments")).alias("learned"), "formatted", "first_wrong_turn")
+    return read.select("conv_id", F.size("said").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
+                       F.char_length("learned").cast("long").alias("loss_chars"),
+                       F.sha2("learned", 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"),
+                       F.col("first_wrong_turn").isNull().alias("in_order"))
