@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (benchmark_overlap, chat, credentials, licenses, ngram_model, personal_data, quality, shards,
-                            simhash)
+from marketlake.llm import (benchmark_overlap, chat, credentials, lexical_search, licenses, ngram_model, personal_data,
+                            quality, shards, simhash)
 from marketlake.llm.sentence_pieces import Pieces
 from marketlake.llm.spans import as_text, of_kinds
 from marketlake.llm.tables import unused_name
@@ -124,3 +124,8 @@ def chat_report(turns: DataFrame) -> DataFrame:
                        F.sha2("learned", 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"),
                        F.col("first_wrong_turn").isNull().alias("in_order"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

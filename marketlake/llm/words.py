@@ -79,7 +79,11 @@ class Words:
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """Lower-case A-Z and find the maximal runs of ``word_bytes`` within each text."""
-    raw, offsets = text_bytes(texts)
+    return split_bytes(*text_bytes(texts), word_bytes)
+
+
+def split_bytes(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+    """``split_words`` for the bytes of texts and their offsets."""
     data = LOWER[raw]
     inside = word_bytes[data]
     opens, closes = inside.copy(), inside.copy()
