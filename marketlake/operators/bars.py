@@ -96,6 +96,12 @@ def multi_windowed(trades: DataFrame, windows: Sequence[tuple[str, str, str]]) -
             .drop("_w"))
 
 
+def vwap_of_windows(windowed: DataFrame) -> DataFrame:
+    """VWAP bars of trades that already carry their ``window`` and ``window_duration`` (``multi_windowed``)."""
+    bars = windowed.groupBy("window", "window_duration", "standard_symbol", "exchange").agg(*_vwap_aggregates())
+    return _vwap_columns(bars, F.col("window_duration"))
+
+
 def _check_settings(windows: Sequence[tuple[str, str, str]]) -> None:
     if not windows:
         raise ValueError("the window list is empty")
@@ -114,9 +120,7 @@ def vwap_multi_window(trades: DataFrame, windows: Sequence[tuple[str, str, str]]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-    bars = multi_windowed(trades, windows).groupBy("window", "window_duration", "standard_symbol", "exchange").agg(
-        *_vwap_aggregates())
-    return _vwap_columns(bars, F.col("window_duration"))
+    return vwap_of_windows(multi_windowed(trades, windows))
 
 
 def _side_volume(side: str) -> Column:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.config import ARBITRAGE_MIN_VOLUME, ARBITRAGE_THRESHOLD_PERCENT
+from marketlake.functions.symbols import with_standard_symbol
 from marketlake.operators import arbitrage as arb
+from marketlake.operators import depth
 from marketlake.operators.books import book_liquidity, full_books
 from marketlake.operators.cleaning import with_price_usd
 from marketlake.plans.inputs import load, silver_book_rows, silver_trade_rows
@@ -80,3 +82,9 @@ def eur_usd_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("window_start", "window_end", "buy_pair", "sell_pair", "buy_exchange", "buy_price",
                        "sell_exchange", "sell_price", "spread_percent", "net_profit_percent", "min_volume",
                        F.coalesce(worthwhile, F.lit(False)).alias("is_opportunity"))
+
+
+def executable_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of a pair could be bought on one exchange and sold on another at a profit, by both order books."""
+    books = with_standard_symbol(full_books(load(spark, tables_dir, "full_books")), load(spark, tables_dir, "symbol_aliases"))
+    return depth.executable_arbitrage(books, load(spark, tables_dir, "exchange_fees"))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.config import BAR_SLIDE, BAR_WINDOW
-from marketlake.functions.times import millis_to_timestamp
-from marketlake.operators import bars
-from marketlake.operators.cleaning import clamped_volume, valid_tickers, valid_trades, with_standard_symbol
-from marketlake.plans.inputs import load, silver_trade_rows
+from marketlake.functions.times import millis_to_timestamp, utc_floor
+from marketlake.operators import bars, corrections, lead_lag
+from marketlake.operators.cleaning import valid_tickers, with_standard_symbol
+from marketlake.operators.outliers import robust_price_outliers
+from marketlake.plans.inputs import load, silver_trade_rows, silver_trades_on_arrival
+from marketlake.session import new_work_dir
+from marketlake.streaming.late_data import with_watermark
 
 
 def vwap_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,10 +22,7 @@ def vwap_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ohlc_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute open, high, low and close prices per symbol and exchange."""
-    named = with_standard_symbol(valid_trades(load(spark, tables_dir, "trades")),
-                                 load(spark, tables_dir, "symbol_aliases"))
-    return bars.ohlc_bars(named.withColumns({"price": F.col("price").try_cast("double"), "volume": clamped_volume(),
-                                             "event_time": millis_to_timestamp("timestamp")}))
+    return bars.ohlc_bars(silver_trades_on_arrival(spark, tables_dir))
 
 
 def vwap_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +76,26 @@ def ticker_trade_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    load(spark, tables_dir, "symbol_aliases"))
     timed = tickers.withColumn("event_time", F.coalesce(millis_to_timestamp("timestamp"), "kafka_timestamp"))
     return bars.ticker_drift(timed, vwap_tumbling(spark, tables_dir))
+
+
+def gold_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the Gold VWAP bars for trades that came after their window had closed; the corrected bars.
+
+    The Gold table is first written as the stream leaves it: without those trades.
+    """
+    trades = with_watermark(silver_trades_on_arrival(spark, tables_dir))
+    path = f"{new_work_dir(spark, 'gold_corrections')}/vwap"
+    corrections.write_bars_in_time(trades, path)
+    return corrections.correct_bars(trades, path)
+
+
+def price_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of one-minute returns between exchanges at delays of 0 to 5 minutes, price spikes left out."""
+    timed = silver_trades_on_arrival(spark, tables_dir).where(F.col("event_time").isNotNull())
+    flagged = robust_price_outliers(timed.withColumn("hour", utc_floor("event_time", 3600)),
+                                    ["standard_symbol", "exchange", "hour"])
+    usable = flagged.where(~F.col("is_outlier") & (F.col("price") > 0) & F.col("standard_symbol").isNotNull())
+    # Both sides of the correlation read the returns, so they are computed once.
+    path = new_work_dir(spark, "minute_returns")
+    lead_lag.minute_returns(bars.ohlc_bars(usable)).write.parquet(path)
+    return lead_lag.price_lead_lag(spark.read.parquet(path))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.config import RETENTION_HOURS
-from marketlake.operators import upkeep
+from marketlake.operators import archive, upkeep
+from marketlake.operators.merge import daily_ranges, merge_into
 from marketlake.session import new_work_dir
 from marketlake.sources.tables import read_table as scan
 from marketlake.sources.tables import table_path, write_table as save
@@ -53,6 +56,33 @@ def upsert_ticker_state(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "event_time", "origin")
 
 
+def merge_daily_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the newest ticker load into each market's daily price range."""
+    snapshots = scan(spark, table_path(tables_dir, "ticker_snapshots"))
+    newest = snapshots.agg(F.max("load_id")).scalar()
+    columns = ["exchange", "symbol", "day_start", "day_end", "low_price", "high_price", "num_rows"]
+    return merge_into(
+        daily_ranges(snapshots.where(F.col("load_id") < newest)).select(*columns),
+        daily_ranges(snapshots.where(F.col("load_id") == newest)),
+        new_work_dir(spark, "daily_ranges"),
+        condition="target.exchange = source.exchange and target.symbol = source.symbol "
+                  "and source.load_ts >= target.day_start and source.load_ts < target.day_end",
+        updates={"low_price": "least(target.low_price, source.low_price)",
+                 "high_price": "greatest(target.high_price, source.high_price)",
+                 "num_rows": "target.num_rows + source.num_rows"},
+        inserts={c: f"source.{c}" for c in columns})
+
+
+def archive_trades(spark: SparkSession, tables_dir: str, day: date = date(2024, 3, 5)) -> DataFrame:
+    """Archive all trades by day, load one day again, and read the archive."""
+    trades = spark.read.parquet(table_path(tables_dir, "trades"))
+    aliases = spark.read.parquet(table_path(tables_dir, "symbol_aliases"))
+    path = new_work_dir(spark, "trade_archive")
+    archive.write_archive(trades, aliases, path)
+    archive.reload_day(trades, aliases, path, day)
+    return archive.read_archive(spark, path)
+
+
 def compact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ticker table rewritten as few large files in a new folder, read back."""
     return compact_folder(spark, table_path(tables_dir, "ticker_snapshots"))
