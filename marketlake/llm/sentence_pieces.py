@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable, Iterator
 from math import inf
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,11 @@ class PieceTransducer:
         self.pairs: dict[int, bool] = {}
         self.edge_parts: dict[int, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
 
+    def forget(self) -> None:
+        """Drop all remembered words; the compiled model stays."""
+        for known in (self.encoded, self.older, self.pairs, self.edge_parts):
+            known.clear()
+
     def normalise(self, text: str) -> str:
         """Mark spaces, with one in front of the text if the model wants that."""
         if self.squeeze:
@@ -238,6 +245,17 @@ def transducer(model: bytes) -> PieceTransducer:
     return _compiled[name]
 
 
+def _by_slices(model: Broadcast[bytes], make: Callable[[PieceTransducer, pa.Array], pa.Array],
+               columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Apply ``make`` to the texts of one task; what it remembers of them goes when the task ends."""
+    own = transducer(model.value)
+    try:
+        for texts in columns:
+            yield in_slices(lambda part: make(own, part), texts)
+    finally:
+        own.forget()
+
+
 def _lists(ids: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
@@ -254,10 +272,12 @@ class Pieces:
         """Piece numbers of each whole text; null and empty texts have none."""
         model = self.model
 
+        def lists(own: PieceTransducer, texts: pa.Array) -> pa.Array:
+            return _lists([own.encode(t.as_py() or "") for t in texts])
+
         @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            own = transducer(model.value)
-            return in_slices(lambda part: _lists([own.encode(t.as_py() or "") for t in part]), texts)
+        def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _by_slices(model, lists, columns)
 
         return encoded(text)
 
@@ -268,16 +288,15 @@ class Pieces:
         """
         model = self.model
 
-        def checked(texts: pa.Array) -> pa.Array:
-            own = transducer(model.value)
+        def checked(own: PieceTransducer, texts: pa.Array) -> pa.Array:
             plain = [t.as_py() or "" for t in texts]
             ids = [own.encode(t) for t in plain]
             same = pa.array([own.decode(i) == t for i, t in zip(ids, plain)], pa.bool_())
             return pa.StructArray.from_arrays([_lists(ids), same], ["piece_ids", "round_trip"])
 
         @F.arrow_udf("struct<piece_ids:array<int>,round_trip:boolean>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            return in_slices(checked, texts)
+        def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _by_slices(model, checked, columns)
 
         return encoded(text)
 

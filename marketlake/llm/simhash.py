@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.tables import stored, unused_name
+from marketlake.llm.words import in_slices
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 #: Blocks beyond the distance: so many blocks agree in every pair within the distance.
 SHARED_BLOCKS = 2
+#: Shingles whose bits are added up at a time.
+SHINGLES = 1 << 16
 #: Fingerprints of a bucket that one task takes; larger buckets are dealt out as pairs of parts.
 PART_ROWS = 1 << 14
 #: Node pairs expanded at a time.
@@ -40,14 +43,16 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = list(accumulate(map(len, words), lambda a, n: a + 1 + n))
-    starts = [0, *(e + 1 for e in ends[:-1])]
-    digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(joined[s:e], HASH_SEED) for s, e in
-                       zip(starts, ends[min(shingle_words, len(words)) - 1:])])
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).tobytes(), "big")
+    width = min(shingle_words, len(words))
+    ones, shingles = np.zeros(64, np.int64), len(words) - width + 1
+    for first in range(0, shingles, SHINGLES):
+        part = words[first:min(first + SHINGLES, shingles) + width - 1]
+        joined = b" ".join(part)
+        ends = list(accumulate(map(len, part), lambda a, n: a + 1 + n))
+        starts = [0, *(e + 1 for e in ends[:-1])]
+        hashes = b"".join([xxhash.xxh64_digest(joined[s:e], HASH_SEED) for s, e in zip(starts, ends[width - 1:])])
+        ones += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > shingles).tobytes(), "big")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -55,7 +60,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([simhash(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
+        return in_slices(lambda part: pa.array(np.array(
+            [simhash(t.as_py(), shingle_words) for t in part], np.uint64).view(np.int64)), texts)
 
     return hashed(text)
 
@@ -210,7 +216,13 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     Rows that repeat a key count as one document.  Rows without a key stay, since they cannot be told apart.
     """
     groups = near_duplicates(docs, text, key, shingle_words, distance)
-    name = unused_name(docs, "kept_key")
-    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(name)).distinct()
-    first = docs.where(F.col(key).isNotNull()).join(kept, F.col(key) == F.col(name)).drop(name)
-    return first.dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    name, rows = unused_name(docs, "kept_key"), unused_name(docs, "kept_rows")
+    kept = stored(groups.where(F.col(key) == F.col("component_id")).groupBy(F.col(key).alias(name)).agg(
+        F.count("*").alias(rows)), "kept_keys")
+
+    def matching(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, F.col(key) == F.col(name), "left_semi")
+
+    # Texts are only compared by key, and moved for it, where a key is repeated.
+    once, repeated = matching(kept.where(F.col(rows) == 1)), matching(kept.where(F.col(rows) > 1))
+    return once.unionByName(repeated.dropDuplicates([key])).unionByName(docs.where(F.col(key).isNull()))
