@@ -66,19 +66,20 @@ def vwap_bars(trades: DataFrame, duration: str = BAR_WINDOW, slide: str | None =
     return _vwap_columns(bars, F.lit(label or duration))
 
 
-def ohlc_bars(trades: DataFrame, duration: str = BAR_WINDOW) -> DataFrame:
+def ohlc_bars(trades: DataFrame, duration: str = BAR_WINDOW, with_last_time: bool = False) -> DataFrame:
     """Open, high, low and close price with volume per window, symbol and exchange.
 
     Trades are ordered by event time, trade id (NULL first), broker time and price.  First and last trade
     are the least and greatest of an ordered struct, so windows are combined before the shuffle.
+    ``with_last_time`` adds the latest event time, ``last_time``.
     """
     order = F.struct("event_time", "trade_id", "kafka_timestamp", "price")
     bars = (_timed(trades).groupBy(_window(duration, None).alias("window"), "standard_symbol", "exchange")
             .agg(F.min(order)["price"].alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
                  F.max(order)["price"].alias("close"), F.sum("volume").alias("total_volume"),
-                 F.count("*").alias("num_trades")))
+                 F.count("*").alias("num_trades"), F.max("event_time").alias("last_time")))
     return bars.select("standard_symbol", "exchange", *flatten_window(), "open", "high", "low", "close",
-                       "total_volume", "num_trades")
+                       "total_volume", "num_trades", *(["last_time"] if with_last_time else []))
 
 
 def multi_windowed(trades: DataFrame, windows: Sequence[tuple[str, str, str]]) -> DataFrame:

@@ -32,28 +32,29 @@ def book_liquidity(books: DataFrame, depth_levels: int = BOOK_DEPTH_LEVELS) -> D
     a negative spread.  Stateless, so batch and stream give the same rows.
     """
     bids, asks = F.col("bids"), F.col("asks")
-    bid_price = F.get(bids, 0)["price"]
-    ask_price = F.get(asks, 0)["price"]
+    event = millis_to_timestamp("timestamp")
+    sides = books.select(
+        "standard_symbol", "exchange", F.get(bids, 0)["price"].alias("bid_price"), F.get(asks, 0)["price"].alias("ask_price"),
+        _depth(bids, depth_levels).alias("bid_depth"), _depth(asks, depth_levels).alias("ask_depth"),
+        (_level_count(bids) + _level_count(asks)).alias("orderbook_levels"), event.alias("timestamp"))
+    return (with_spread_and_depth(sides).withColumns({"window_start": F.col("timestamp"), "window_end": F.col("timestamp")})
+            .select(*LIQUIDITY_COLUMNS))
+
+
+def with_spread_and_depth(books: DataFrame) -> DataFrame:
+    """Add spread, total depth, imbalance and liquidity score to the best prices and depths of both sides."""
     spread = F.col("ask_price") - F.col("bid_price")
     spread_pct = F.when(F.col("bid_price") > 0, spread / F.col("bid_price") * F.lit(100.0)).otherwise(F.lit(0.0))
-    total = F.col("bid_depth") + F.col("ask_depth")
-    event = millis_to_timestamp("timestamp")
     return (books
-            .select("standard_symbol", "exchange", bid_price.alias("bid_price"), ask_price.alias("ask_price"),
-                    _depth(bids, depth_levels).alias("bid_depth"), _depth(asks, depth_levels).alias("ask_depth"),
-                    (_level_count(bids) + _level_count(asks)).alias("orderbook_levels"),
-                    event.alias("timestamp"))
-            .withColumns({"spread_absolute": spread, "spread_percent": spread_pct, "total_depth": total})
+            .withColumns({"spread_absolute": spread, "spread_percent": spread_pct,
+                          "total_depth": F.col("bid_depth") + F.col("ask_depth")})
             .withColumns({
                 "depth_imbalance": F.when(F.col("total_depth") > 0,
                                           (F.col("bid_depth") - F.col("ask_depth")) / F.col("total_depth"))
                 .otherwise(F.lit(0.0)),
                 "liquidity_score": F.when(F.col("spread_percent") > 0,
                                           F.col("total_depth") / F.col("spread_percent")).otherwise(F.lit(0.0)),
-                "window_start": F.col("timestamp"),
-                "window_end": F.col("timestamp"),
-            })
-            .select(*LIQUIDITY_COLUMNS))
+            }))
 
 
 def full_books(books: DataFrame) -> DataFrame:

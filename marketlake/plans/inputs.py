@@ -23,8 +23,12 @@ def silver_trade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_trades_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades cleaned like the Silver ones that keep ``kafka_timestamp``, their time of arrival."""
-    named = with_standard_symbol(valid_trades(load(spark, tables_dir, "trades")),
-                                 load(spark, tables_dir, "symbol_aliases"))
+    return cleaned_on_arrival(load(spark, tables_dir, "trades"), load(spark, tables_dir, "symbol_aliases"))
+
+
+def cleaned_on_arrival(trades: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``silver_trades_on_arrival`` for given Bronze trades, a table or a stream."""
+    named = with_standard_symbol(valid_trades(trades), aliases)
     return named.withColumns({"price": F.col("price").try_cast("double"), "volume": clamped_volume(),
                               "event_time": millis_to_timestamp("timestamp")}).select(
         "standard_symbol", "exchange", "price", "volume", "side", "trade_id", "timestamp", "event_time", "kafka_timestamp")

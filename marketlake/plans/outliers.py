@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import utc_floor
-from marketlake.operators import outliers
+from marketlake.operators import outliers, price_history
 from marketlake.plans.inputs import silver_trade_rows
 
 _COLUMNS = ["exchange", "standard_symbol", "trade_id", "timestamp", "price", "is_outlier"]
@@ -29,3 +29,8 @@ def robust_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "hour", utc_floor("event_time", 3600))
     flagged = outliers.robust_price_outliers(timed, ["standard_symbol", "exchange", "hour"])
     return flagged.select(*_COLUMNS, F.col("rounds").cast("int").alias("rounds"))
+
+
+def rolling_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced far outside what their market paid in the 24 hours before."""
+    return price_history.rolling_price_outliers(silver_trade_rows(spark, tables_dir))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.config import ARBITRAGE_WINDOW, BAR_WINDOW
+from marketlake.functions.symbols import with_standard_symbol
 from marketlake.operators.dedupe import TRADE_IDENTITY
+from marketlake.plans.inputs import cleaned_on_arrival
 from marketlake.session import new_work_dir
 from marketlake.sources import schemas
 from marketlake.sources.tables import file_pattern, read_declared, read_stream, table_path
-from marketlake.streaming import layers
+from marketlake.streaming import candles, layers, order_books, silence
+from marketlake.streaming import trade_throughs as throughs
 
 #: Files that a Silver stream takes in at once while it works off a backlog.
 FILES_PER_BATCH = 1000
@@ -183,3 +186,48 @@ def gold_handover(spark: SparkSession, tables_dir: str, handover: str = "2024-03
     layers.write_end_marker(spark, root, layers.marker_margin(BAR_WINDOW, ARBITRAGE_WINDOW))
     layers.await_all(layers.start_gold(spark, root, fees, layers.backfill(), with_markers=True))
     return layers.read_gold(spark, root, "vwap")
+
+
+def live_order_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow every market's order book through the book stream; its liquidity at every change."""
+    root = new_work_dir(spark, "live_order_books")
+    books = _input(spark, tables_dir, "books", schemas.BRONZE_BOOKS)
+    layers.await_all([order_books.start_live_books(books, root, layers.backfill())])
+    return read_declared(spark, f"{root}/gold/live_liquidity", schemas.LIVE_LIQUIDITY)
+
+
+def silent_feed_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms for feeds without a trade for over 60 seconds, and all-clears when they return."""
+    root = new_work_dir(spark, "silent_feeds")
+    trades = _input(spark, tables_dir, "trades", schemas.BRONZE_TRADES)
+    layers.await_all([silence.start_silence_alarms(trades, root, layers.backfill())])
+    return read_declared(spark, f"{root}/gold/silent_feeds", schemas.SILENT_FEEDS)
+
+
+def live_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candlestick bars of all configured lengths as the live table shows them, open windows included."""
+    root = new_work_dir(spark, "live_candles")
+    trades = cleaned_on_arrival(_input(spark, tables_dir, "trades", schemas.BRONZE_TRADES), _aliases(spark, tables_dir))
+    layers.await_all(candles.start_live_candles(trades, root, layers.backfill()))
+    return candles.read_candles(spark, root)
+
+
+def trade_throughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades made while another exchange was quoting a better price.
+
+    As the tables end, a marker past their latest time closes the last windows.
+    """
+    root = new_work_dir(spark, "trade_throughs")
+    aliases = _aliases(spark, tables_dir)
+    trades = cleaned_on_arrival(_input(spark, tables_dir, "trades", schemas.BRONZE_TRADES), aliases)
+    spreads = _input(spark, tables_dir, "quotes", schemas.QUOTE).select("exchange", "symbol", "timestamp", "bid", "ask")
+    tickers = _input(spark, tables_dir, "tickers", schemas.BRONZE_TICKERS).select(
+        "exchange", "symbol", "timestamp", F.col("best_bid").alias("bid"), F.col("best_ask").alias("ask"))
+    quotes = with_standard_symbol(spreads.unionByName(tickers), aliases)
+    times = reduce(DataFrame.unionByName, [spark.read.parquet(table_path(tables_dir, name)).select("timestamp")
+                                           for name in ("trades", "quotes", "tickers")])
+    times.agg(F.timestamp_millis(F.max("timestamp") + 120_000).alias("event_time")).write.parquet(f"{root}/end_marker")
+    markers = read_stream(spark, f"{root}/end_marker", T.StructType([T.StructField("event_time", T.TimestampType())]))
+    found = throughs.trade_throughs(trades, quotes, markers=markers)
+    layers.await_all([throughs.start_trade_throughs(found, root, layers.backfill())])
+    return read_declared(spark, f"{root}/gold/trade_throughs", schemas.TRADE_THROUGHS)

@@ -232,3 +232,35 @@ PRICE_ALERTS = T.StructType([
     T.StructField("change_percent", T.DoubleType()),
     T.StructField("direction", T.StringType()),
 ])
+
+# Tables that live streams keep.
+LIVE_LIQUIDITY = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    *[T.StructField(name, T.DoubleType()) for name in ("bid_price", "ask_price", "spread_absolute",
+                                                       "spread_percent", "bid_depth", "ask_depth", "total_depth",
+                                                       "depth_imbalance", "liquidity_score")],
+    T.StructField("orderbook_levels", T.IntegerType()),
+])
+
+SILENT_FEEDS = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("alert", T.StringType()),
+    T.StructField("alert_time", T.TimestampType()),
+    T.StructField("last_arrival", T.TimestampType()),
+])
+
+TRADE_THROUGHS = T.StructType([
+    T.StructField("standard_symbol", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
+    T.StructField("quote_exchange", T.StringType()),
+    T.StructField("quote_time", T.TimestampType()),
+    T.StructField("better_price", T.DoubleType()),
+    T.StructField("saving_percent", T.DoubleType()),
+])
