@@ -221,7 +221,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         F.count("*").alias(rows)), "kept_keys")
 
     def matching(keys: DataFrame) -> DataFrame:
-        return docs.join(keys, F.col(key) == F.col(name), "left_semi")
+        # Texts are dealt out by key once and never sorted: the keys are the side that is held.
+        return docs.join(keys.hint("shuffle_hash"), F.col(key) == F.col(name), "left_semi")
 
     # Texts are only compared by key, and moved for it, where a key is repeated.
     once, repeated = matching(kept.where(F.col(rows) == 1)), matching(kept.where(F.col(rows) > 1))
