@@ -1,8 +1,8 @@
 """Decoding captured websocket frames of three exchanges into typed market rows.
 
 Each frame is parsed once into a VARIANT (``try_parse_json``); fields are then
-read with ``try_variant_get``, which is case-sensitive, casts text numbers and
-gives NULL for anything missing or unreadable.  Decoding is column
+read by case-sensitive paths.  Numbers may be sent as text; anything missing or of another
+kind than expected is NULL.  Decoding is column
 expressions only, so it runs on whole tables or on streams of frames.
 
 Frame shapes:
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import FEED_BOOK_LEVELS
-from marketlake.functions.json_text import parse_whole
+from marketlake.functions.json_text import is_json, is_true_at, number_at, parse_whole, text_at
 from marketlake.functions.times import decimal_seconds_to_millis, iso_to_millis, timestamp_to_millis
 
 FRAME_TYPES = ("trade", "orderbook", "ticker", "spread", "control", "unknown", "malformed")
@@ -31,7 +31,18 @@ COINBASE_TYPES = {"match": "trade", "last_match": "trade", "snapshot": "orderboo
 
 
 def _get(v: Column | str, path: str, typ: str = "string") -> Column:
-    return F.try_variant_get(F.col(v) if isinstance(v, str) else v, path, typ)
+    value = F.col(v) if isinstance(v, str) else v
+    if typ == "string":
+        return text_at(value, path)
+    if typ in ("double", "bigint", "int"):
+        return number_at(value, path, typ)
+    return F.try_variant_get(value, path, typ)
+
+
+def _seconds_to_millis(v: Column | str, path: str) -> Column:
+    """Epoch seconds, a number or its text, in milliseconds."""
+    value = F.col(v) if isinstance(v, str) else v
+    return F.when(number_at(value, path).isNotNull(), decimal_seconds_to_millis(F.try_variant_get(value, path, "string")))
 
 
 def _lookup(value: Column, mapping: dict[str, str], default: str) -> Column:
@@ -42,7 +53,7 @@ def _lookup(value: Column, mapping: dict[str, str], default: str) -> Column:
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed frame, NULL if not JSON) and the frame's ``type``.
+    """Add ``_v`` (the parsed frame) and the frame's ``type``.
 
     binance: an object with ``stream`` and ``data`` is typed by the stream
     name (``@trade``, then ``@depth``, then ``@ticker``), other objects are
@@ -65,7 +76,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
               .when(is_arr & (kraken_len >= 4), _lookup(_get("_v", "$[2]"), KRAKEN_CHANNELS, "unknown"))
               .otherwise("unknown"))
     ex = F.col("exchange")
-    typed = (F.when(F.col("_v").isNull(), F.lit("malformed"))
+    typed = (F.when(~is_json(F.col("frame"), F.col("_v")), F.lit("malformed"))
              .when(ex == "binance", binance).when(ex == "coinbase", coinbase).when(ex == "kraken", kraken)
              .otherwise(F.lit("unknown")))
     return frames.withColumn("_v", v).withColumn("type", typed)
@@ -101,12 +112,12 @@ def trade_fields(e: Column) -> dict[str, Column]:
              .otherwise(_get(e, "$.price", "double")))
     volume = (F.when(kraken, _get(e, "$[1]", "double")).when(ex == "binance", _get(e, "$.data.q", "double"))
               .otherwise(_get(e, "$.size", "double")))
-    event_ms = (F.when(kraken, decimal_seconds_to_millis(_get(e, "$[2]")))
+    event_ms = (F.when(kraken, _seconds_to_millis(e, "$[2]"))
                 .when(ex == "binance", _get(e, "$.data.T", "bigint"))
                 .otherwise(iso_to_millis(_get(e, "$.time"))))
     kraken_side = _get(e, "$[3]")
     side = (F.when(kraken, F.when(kraken_side == "b", "buy").when(kraken_side == "s", "sell").otherwise(kraken_side))
-            .when(ex == "binance", F.when(_get(e, "$.data.m", "boolean"), "sell").otherwise("buy"))
+            .when(ex == "binance", F.when(is_true_at(e, "$.data.m"), "sell").otherwise("buy"))
             .otherwise(_get(e, "$.side")))
     trade_id = (F.when(kraken, F.lit(None).cast("bigint")).when(ex == "binance", _get(e, "$.data.t", "bigint"))
                 .otherwise(_get(e, "$.trade_id", "bigint")))
@@ -256,7 +267,7 @@ SPREAD_FRAME_COLUMNS = ["exchange", "symbol", "bid", "ask", "timestamp", "bid_vo
 
 def spread_fields() -> dict[str, Column]:
     """Quote columns decoded from a kraken spread frame ``[id, [bid, ask, seconds, bid_vol, ask_vol], ...]``."""
-    event_ms = decimal_seconds_to_millis(_get("_v", "$[1][2]"))
+    event_ms = _seconds_to_millis("_v", "$[1][2]")
     return {"symbol": _get("_v", "$[3]"), "bid": _get("_v", "$[1][0]", "double"),
             "ask": _get("_v", "$[1][1]", "double"), "timestamp": F.coalesce(event_ms, _received_ms()),
             "bid_volume": _get("_v", "$[1][3]", "double"), "ask_volume": _get("_v", "$[1][4]", "double")}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import DEFAULT_TOPIC, TOPIC_BY_TYPE
-from marketlake.functions.json_text import is_text, parse_whole
+from marketlake.functions.json_text import is_json, is_text, number_at, parse_whole
 from marketlake.functions.times import iso_text
 from marketlake.sources import schemas
 from marketlake.sources.frames import (BOOK_FRAME_COLUMNS, SPREAD_FRAME_COLUMNS, TICKER_FRAME_COLUMNS,
@@ -76,7 +76,8 @@ def _parse(log: DataFrame, topic: str, scalar_schema, columns: list[str], extra:
     records = log.where(F.col("topic") == topic).withColumn("_text", _text_value(log))
     first = F.regexp_extract("_text", r"^[ \t\n\r]*(.)", 1)
     parsed = records.withColumn("_v", parse_whole(F.col("_text"))).select(
-        F.from_json("_text", scalar_schema).alias("_m"), "_v", (F.col("_v").isNull() | (first != "{")).alias("corrupt"),
+        F.from_json("_text", scalar_schema).alias("_m"), "_v",
+        F.coalesce(~is_json(F.col("_text"), F.col("_v")) | (first != "{"), F.lit(True)).alias("corrupt"),
         F.col("timestamp").alias("kafka_timestamp"), "_text")
     out = []
     for c in columns:
@@ -103,11 +104,11 @@ def parse_trade_messages(log: DataFrame) -> DataFrame:
 
 
 def _message_levels(side: str) -> Column:
-    arr = F.try_variant_get(F.try_parse_json(F.col("_text")), f"$.{side}", "array<variant>")
+    arr = F.try_variant_get(F.col("_v"), f"$.{side}", "array<variant>")
 
     def level(lvl: Column) -> Column:
-        price = F.coalesce(F.try_variant_get(lvl, "$.price", "double"), F.try_variant_get(lvl, "$[0]", "double"))
-        volume = F.coalesce(F.try_variant_get(lvl, "$.volume", "double"), F.try_variant_get(lvl, "$[1]", "double"))
+        price, volume = (F.coalesce(number_at(lvl, f"$.{name}"), number_at(lvl, f"$[{place}]"))
+                         for place, name in enumerate(("price", "volume")))
         return F.struct(price.alias("price"), volume.alias("volume"))
 
     return F.transform(arr, level)

@@ -45,3 +45,45 @@ def test_one_extreme_value_leaves_clustered_files_narrow(spark):
     files = spark.read.parquet(path).where("t > 0").groupBy(F.input_file_name()).agg(
         F.count_distinct("symbol").alias("symbols"), (F.max("t") - F.min("t")).alias("span")).collect()
     assert sum(r.symbols <= 8 and r.span <= 50001 for r in files) >= 0.75 * len(files)
+
+
+def test_repeated_keys_are_valid_json(spark):
+    frame = "exchange string, frame string, received_at timestamp"
+    texts = ['{"type":"error","type":"match","price":1,"price":"2.5","size":"1"}', '{"type":"match","x":{"a":1,"a":2},"price":3}',
+             "{'type':'match'}", '{"type":"match","price":NaN}', '{"type":"match",}', '{"x":1,"x":1} x']
+    rows = frames.classify_frames(spark.createDataFrame([("coinbase", t, None) for t in texts], frame)).collect()
+    assert [r.type for r in rows] == ["trade", "unknown", *["malformed"] * 4]
+    trade = frames.decode_trade_frames(spark.createDataFrame([("coinbase", texts[0], None)], frame)).first()
+    assert (trade.price, trade.volume) == (2.5, 1.0)
+    log = spark.createDataFrame([("raw-trades", '{"price":1,"price":2,"symbol":"a"}', None), ("raw-trades", '{"a":{"b":1,"b":1}}', None)],
+                                "topic string, value string, timestamp timestamp")
+    assert [(r.price, r.symbol, r.corrupt) for r in messages.parse_trade_messages(log).collect()] == [
+        (2.0, "a", False), (None, None, False)]
+
+
+WRONG = [True, "1d", "2f", "NaN", " 1", "0x1", {"a": 1}, [1], None]
+
+
+@pytest.mark.parametrize("wrong", WRONG, ids=str)
+def test_values_of_the_wrong_kind_are_unreadable(spark, wrong):
+    received = datetime(2024, 1, 1)
+    text = wrong if not isinstance(wrong, str) else 5
+    sent = [
+        ("binance", {"stream": "btc@trade", "data": {"s": text, "p": wrong, "q": wrong, "T": wrong, "m": "true", "t": wrong}}),
+        ("coinbase", {"type": "match", "product_id": text, "price": wrong, "size": wrong, "time": text, "side": text, "trade_id": wrong}),
+        ("kraken", [1, [[wrong, wrong, wrong, text]], "trade", text]),
+        ("binance", {"stream": "btc@depth", "data": {"bids": [[wrong, wrong]], "asks": [], "E": wrong, "lastUpdateId": wrong}}),
+        ("binance", {"stream": "btc@ticker", "data": {"s": text, "c": wrong, "n": wrong, "E": wrong}}),
+        ("kraken", [1, {"c": [wrong], "t": [wrong]}, "ticker", text]),
+        ("kraken", [1, [wrong] * 5, "spread", text])]
+    table = spark.createDataFrame([(ex, json.dumps(f), received) for ex, f in sent], "exchange string, frame string, received_at timestamp")
+    millis = 1704067200000
+    for r in frames.decode_trade_frames(table).collect():
+        assert (r.symbol, r.price, r.volume, r.timestamp, r.trade_id) == (None, None, None, millis, None)
+        assert r.side == ("buy" if r.exchange == "binance" else None)
+    book = frames.decode_book_frames(table).first()
+    assert (book.symbol, [tuple(x) for x in book.bids], book.timestamp, book.last_update_id) == ("BTC", [(None, None)], millis, None)
+    assert {(r.symbol, r.last_price, r.num_trades, r.timestamp) for r in frames.decode_ticker_frames(table).collect()} == {
+        (None, None, None, millis)}
+    quote = frames.decode_spread_frames(table).first()
+    assert (quote.symbol, quote.bid, quote.ask, quote.timestamp, quote.bid_volume) == (None, None, None, millis, None)
