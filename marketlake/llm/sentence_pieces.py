@@ -5,7 +5,7 @@ the last piece written, and characters without a piece are written as bytes.  Co
 a text gives a lattice, and the lattice's shortest path in the tropical semiring is the
 encoding.  In unigram models a piece costs its negative score.  In merge (BPE) models an arc is free if
 merging would leave the two neighbouring pieces as they are, and impossible otherwise, so that
-exactly one path is left.
+exactly one path is left; the lattices of all new words are then searched together.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ from marketlake.llm.words import in_slices
 
 SPACE = "▁"
 _BYTES = -1
-#: Encoded words that a worker remembers, twice over.
+_UNREACHED = -2
+_CHARACTERS = 0x110000
+_PAIR_SLOTS = 1 << 20
+#: Characters up to which parts are encoded together.
+LONG_PART = 64
+#: Encoded parts that a worker remembers from slice to slice, and as many again from before.
 CACHED = 60_000
 
 
@@ -74,14 +79,103 @@ class PieceTransducer:
         self.output[self.unknown] = " ⁇ ".encode()
         self.byte_cost = 0.0 if self.merges else 10 - min(self.scores)
         self.parts = _parts_between_pieces(normal)
-        spaced = any(SPACE in p.lstrip(SPACE) for p in normal)
-        #: Words with the spaces before them; each is made of whole parts.
-        self.words = self.parts if spaced else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         #: Encoded parts, and those of the time before; parts in use move from one to the other.
         self.encoded: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
         self.edge_parts: dict[int, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
+        if self.merges:
+            self._number_states()
+
+    def _number_states(self) -> None:
+        """The arcs as arrays: a state for every string, the piece it writes, and the state each character leads to."""
+        states = {s: k for k, s in enumerate(sorted(self.arcs, key=len))}
+        self.state_piece = np.array([_BYTES if self.arcs[s] is None else self.arcs[s] for s in states], np.int64)
+        self.first_state = np.full(_CHARACTERS, -1, np.int32)
+        steps = []
+        for text, state in states.items():
+            if len(text) == 1:
+                self.first_state[ord(text)] = state
+            elif text[:-1] in states:
+                steps.append((states[text[:-1]] * _CHARACTERS + ord(text[-1]), state))
+        self.step_keys, self.step_states = np.array(sorted(steps), np.int64).reshape(-1, 2).T.copy()
+        #: Pairs of pieces looked up lately, each in the slot of its hash, and whether the second may follow the first.
+        self.pair_slots = np.full(_PAIR_SLOTS, -1, np.int64)
+        self.pair_allowed = np.zeros(_PAIR_SLOTS, bool)
+
+    def _lattice(self, codes: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every arc over the characters ``codes``; an arc from ``k`` ends by ``stops[k]``."""
+        start = np.arange(len(codes))
+        state = self.first_state[codes]
+        alone = np.where(state < 0, _BYTES, self.state_piece[state])
+        arcs = [(start, start + 1, alone)]
+        start, state = start[state >= 0], state[state >= 0]
+        length = 1
+        while len(start):
+            inside = start + length < stops[start]
+            start, state = start[inside], state[inside]
+            keys = state.astype(np.int64) * _CHARACTERS + codes[start + length]
+            at = np.minimum(np.searchsorted(self.step_keys, keys), len(self.step_keys) - 1)
+            goes_on = self.step_keys[at] == keys
+            start, state = start[goes_on], self.step_states[at[goes_on]]
+            length += 1
+            piece = self.state_piece[state]
+            arcs.append((start[piece >= 0], start[piece >= 0] + length, piece[piece >= 0]))
+        return tuple(map(np.concatenate, zip(*arcs)))
+
+    def _all_allowed(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """``allowed`` for many pairs."""
+        out = (last < 0) | (piece < 0)
+        asked = np.flatnonzero(~out)
+        pairs = last[asked] * len(self.pieces) + piece[asked]
+        slots = (pairs * 0x9E3779B1 >> 12) % _PAIR_SLOTS
+        known = self.pair_slots[slots] == pairs
+        out[asked] = known & self.pair_allowed[slots]
+        new, place = np.unique(pairs[~known], return_inverse=True)
+        answers = np.array([self.stays_apart(*divmod(p, len(self.pieces))) for p in new.tolist()], bool)
+        out[asked[~known]] = answers[place]
+        slots = (new * 0x9E3779B1 >> 12) % _PAIR_SLOTS
+        self.pair_slots[slots] = new
+        # Of several pairs in one slot the last is kept, here as there.
+        self.pair_allowed[slots] = answers
+        return out
+
+    def shortest_paths(self, texts: list[str]) -> list[bytes | None]:
+        """Piece numbers of many normalised parts of a merge model; None where characters are written as bytes.
+
+        The paths of all texts grow together, from the front.  Only one path without an impossible arc leads to
+        each place, so it is enough to note the arc that ends it.
+        """
+        codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = np.cumsum([len(t) for t in texts])
+        begins = np.concatenate([[0], ends[:-1]])
+        own = np.repeat(np.arange(len(texts)), ends - begins)
+        start, end, piece = self._lattice(codes, ends[own])
+        order = np.argsort((end - begins[own[start]]).astype(np.int16), kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        groups = np.searchsorted(end - begins[own[start]], np.arange(1, int((ends - begins).max()) + 2))
+        # What is known of the place behind each character: the last piece and where it began.
+        last, before = np.full(len(codes), _UNREACHED, np.int64), np.zeros(len(codes), np.int64)
+        for low, high in zip(groups, groups[1:]):
+            s, e, p = start[low:high], end[low:high], piece[low:high]
+            previous = np.where(s == begins[own[s]], _BYTES, last[s - 1])
+            reached = previous != _UNREACHED
+            s, e, p, previous = s[reached], e[reached], p[reached], previous[reached]
+            passed = self._all_allowed(previous, p)
+            last[e[passed] - 1], before[e[passed] - 1] = p[passed], s[passed]
+        text, place, found = np.arange(len(texts)), ends.copy(), []
+        plain = np.ones(len(texts), bool)
+        while len(text):
+            written = last[place - 1]
+            plain[text[written < 0]] = False
+            found.append((text, written))
+            place = np.where(written == _UNREACHED, begins[text], before[place - 1])
+            text, place = text[place > begins[text]], place[place > begins[text]]
+        text, written = (np.concatenate(c)[::-1] for c in zip(*found))
+        order = np.argsort(text, kind="stable")
+        cuts = np.searchsorted(text[order], np.arange(len(texts) + 1)) * 4
+        data = written[order].astype(np.int32).tobytes()
+        return [data[a:b] if ok else None for a, b, ok in zip(cuts.tolist(), cuts[1:].tolist(), plain.tolist())]
 
     def forget(self) -> None:
         """Drop all remembered words; the compiled model stays."""
@@ -201,32 +295,34 @@ class PieceTransducer:
             out += [piece] if piece != _BYTES else [self.bytes.get(b, self.unknown) for b in text[start:end].encode()]
         return out
 
-    def part(self, part: str) -> bytes:
-        """Piece numbers of a word, or of one of the parts that it is cut into."""
-        ids = self.older.get(part)
-        if ids is None:
-            cut = self.parts.findall(part)
-            if len(cut) > 1:
-                ids = b"".join([self.encoded.get(p) or self.part(p) for p in cut])
-            else:
-                ids = np.array(self.shortest_path(part), np.int32).tobytes()
-        if len(part) <= 64:
-            if len(self.encoded) >= CACHED:
-                self.older, self.encoded = self.encoded, {}
-            self.encoded[part] = ids
-        return ids
+    def learn(self, parts: set[str]) -> None:
+        """Encode parts that are not remembered yet; the short ones of a merge model all at once."""
+        if len(self.encoded) >= CACHED:
+            self.older, self.encoded = self.encoded, {}
+        new = parts - self.encoded.keys()
+        for part in new & self.older.keys():
+            self.encoded[part] = self.older[part]
+        new = [p for p in new if p not in self.encoded]
+        at_once = [p for p in new if len(p) <= LONG_PART] if self.merges else []
+        if at_once:
+            self.encoded.update(zip(at_once, self.shortest_paths(at_once)))
+        for part in new:
+            if self.encoded.get(part) is None:
+                self.encoded[part] = np.array(self.shortest_path(part), np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Piece numbers of a whole text."""
-        known, part = self.encoded.get, self.part
-        out = []
-        for word in self.words.findall(self.normalise(text)):
-            ids = known(word)
-            if ids is None:
-                ids = part(word)
-                known = self.encoded.get
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece numbers of whole texts."""
+        cut = [self.parts.findall(self.normalise(text)) for text in texts]
+        self.learn(set().union(*cut))
+        known = self.encoded.__getitem__
+        out = [np.frombuffer(b"".join(map(known, parts)), np.int32) for parts in cut]
+        for part in [p for p in self.encoded if len(p) > LONG_PART]:
+            del self.encoded[part]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of piece numbers; bytes that are no UTF-8 become replacement characters."""
@@ -273,7 +369,7 @@ class Pieces:
         model = self.model
 
         def lists(own: PieceTransducer, texts: pa.Array) -> pa.Array:
-            return _lists([own.encode(t.as_py() or "") for t in texts])
+            return _lists(own.encode_all([t.as_py() or "" for t in texts]))
 
         @F.arrow_udf("array<int>")
         def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -290,7 +386,7 @@ class Pieces:
 
         def checked(own: PieceTransducer, texts: pa.Array) -> pa.Array:
             plain = [t.as_py() or "" for t in texts]
-            ids = [own.encode(t) for t in plain]
+            ids = own.encode_all(plain)
             same = pa.array([own.decode(i) == t for i, t in zip(ids, plain)], pa.bool_())
             return pa.StructArray.from_arrays([_lists(ids), same], ["piece_ids", "round_trip"])
 
