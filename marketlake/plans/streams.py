@@ -163,29 +163,47 @@ def layered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_handover(spark: SparkSession, tables_dir: str, handover: str = "2024-03-05T00:00:00Z") -> DataFrame:
-    """Fill Gold from the trades and books received before ``handover``, then let the streams take over.
+    """Fill Gold from the trades and books received before ``handover``, then let the live streams take over.
 
-    Later arrivals come as live input, from the same Bronze tables.  A window that the history has closed
-    keeps its rows; all others hold trades from both sides of the handover.  Returns the VWAP table.
+    Later arrivals reach the running Gold streams as one live input.  A window that the history has closed
+    keeps its rows; all others hold trades from both sides of the handover.  As the tables end, an end marker
+    closes the last windows, and the streams are stopped.  Returns the VWAP table.
     """
     root = new_work_dir(spark, "gold_handover")
+    fill_and_follow(spark, tables_dir, root, handover)
+    return layers.read_gold(spark, root, "vwap")
+
+
+def fill_and_follow(spark: SparkSession, tables_dir: str, root: str, handover: str) -> None:
+    """Write all layers of ``gold_handover`` under ``root``."""
     fees = spark.read.parquet(table_path(tables_dir, "exchange_fees"))
     aliases = _aliases(spark, tables_dir)
     early = F.coalesce(F.col("kafka_timestamp") < F.lit(handover).cast("timestamp"), F.lit(False))
     inputs = {"trades": "trades", "orderbook": "books", "ticker": "tickers"}
 
-    def receive(rows: Column) -> None:
+    def receive(rows: Column, files_per_batch: int | None = None) -> None:
         for table, name in inputs.items():
             arrived = spark.read.parquet(table_path(tables_dir, name)).where(rows)
             arrived.write.mode("append").parquet(f"{root}/bronze/{table}")
-        layers.await_all(layers.start_silver(spark, root, aliases, layers.backfill(), FILES_PER_BATCH))
-
-    receive(early)
-    layers.write_gold_history(spark, root, fees)
-    receive(~early)
-    layers.write_end_marker(spark, root, layers.marker_margin(BAR_WINDOW, ARBITRAGE_WINDOW))
-    layers.await_all(layers.start_gold(spark, root, fees, layers.backfill(), with_markers=True))
-    return layers.read_gold(spark, root, "vwap")
+        layers.await_all(layers.start_silver(spark, root, aliases, layers.backfill(), files_per_batch))
+
+    receive(early, FILES_PER_BATCH)
+    layers.fill_gold(spark, root, fees)
+    layers.prepare_end_markers(spark, root)
+    has_history = layers.history_cutoff(spark, root) is not None
+    if not has_history:  # There is no Silver table to follow yet.
+        receive(~early)
+    running = layers.start_gold(spark, root, fees, layers.live("0 seconds"), with_markers=True)
+    try:
+        for query in running:
+            query.processAllAvailable()
+        if has_history:
+            receive(~early)
+        for query in running:
+            query.processAllAvailable()
+        layers.write_end_marker(spark, root, layers.marker_margin(BAR_WINDOW, ARBITRAGE_WINDOW))
+    finally:
+        layers.finish(running)
 
 
 def live_order_books(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,6 +148,21 @@ def write_end_marker(spark: SparkSession, root: str, after: str = "2 hours") ->
     marker.coalesce(1).write.mode("append").parquet(f"{root}/silver/_end_markers")
 
 
+def prepare_end_markers(spark: SparkSession, root: str) -> None:
+    """Create the marker folder, so that streams can tail it before there is a marker."""
+    spark.createDataFrame([], schemas.SILVER_TRADES).write.mode("append").parquet(f"{root}/silver/_end_markers")
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Let live queries process all they have got, then stop them."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def _open_trades(silver: DataFrame, duration: str, delay: str, cutoff: int | None) -> DataFrame:
     """Watermarked trades that can lie in a window ending after the cutoff (epoch microseconds)."""
     if cutoff is not None:
@@ -340,6 +355,15 @@ def write_gold_history(spark: SparkSession, root: str, fees: DataFrame, delay: s
         f"{root}/gold_history/_cutoff")
 
 
+def fill_gold(spark: SparkSession, root: str, fees: DataFrame) -> None:
+    """Write all four Gold tables from the Silver history, ready for the live streams to go on.
+
+    Liquidity has no windows to close, so its own stream works off the history and later resumes there.
+    """
+    write_gold_history(spark, root, fees)
+    await_all([start_gold_liquidity(read_layer(spark, root, "silver", "orderbook"), root, backfill())])
+
+
 def start_silver(spark: SparkSession, root: str, aliases: DataFrame, trigger: Trigger,
                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the three Bronze-to-Silver streams.  They keep no state, so their intake may be limited."""
@@ -381,5 +405,4 @@ def backfill_layers(spark: SparkSession, root: str, log: DataFrame, aliases: Dat
     """
     await_all(start_bronze(log, root, backfill()))
     await_all(start_silver(spark, root, aliases, backfill(), max_files_per_trigger))
-    write_gold_history(spark, root, fees)
-    await_all([start_gold_liquidity(read_layer(spark, root, "silver", "orderbook"), root, backfill())])
+    fill_gold(spark, root, fees)
