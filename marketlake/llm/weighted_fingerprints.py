@@ -5,6 +5,9 @@ Every term draws gamma-distributed numbers from its own hash.  They give the ter
 sample of its weight and a rank, and the lowest rank in each bin of terms enters the signature.  Two
 signatures then agree in a share of their bins that estimates the generalised Jaccard
 similarity of the weighted sets: the sum of smaller weights over the sum of larger ones.
+
+A term that is repeated must count in more than one bin.  Its weight is cut into layers that double in size, and each
+layer into equal parts in bins of their own.  Two texts cut the weight they share alike, whatever the rest.
 """
 
 from __future__ import annotations
@@ -49,6 +52,33 @@ def weighted_shingles(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colum
     return _with(shingle_hashes(text, shingle_words), counted)
 
 
+def spread_weights(terms: Column) -> Column:
+    """The terms' weights dealt out over the bins, as structs of ``term``, ``weight`` and ``bin``.
+
+    The first occurrence stays whole in the term's own bin.  The following 1, 2, 4, ... form layers of as many
+    parts, up to one for each bin.
+    """
+    bins = 1 << BIN_BITS
+    once = F.transform(terms, lambda t: F.struct(t["term"].alias("term"), F.lit(1.0).alias("weight"),
+                                                 F.shiftrightunsigned(t["term"], 64 - BIN_BITS).cast("int").alias("bin")))
+
+    def layers(t: Column) -> Column:
+        digits = F.length(F.bin((t["weight"] - 1).cast("bigint")))
+        return F.flatten(F.transform(F.sequence(F.lit(0), digits - 1), lambda power: parts(t, power)))
+
+    def parts(t: Column, power: Column) -> Column:
+        below = F.pow(F.lit(2.0), power)
+        count = F.least(below, F.lit(float(bins)))
+        held = F.least(t["weight"] - below, below) / count
+        first = F.xxhash64(t["term"], power)
+        return F.transform(F.sequence(F.lit(0), count.cast("int") - 1), lambda k: F.struct(
+            F.xxhash64(first, k).alias("term"), held.alias("weight"),
+            F.pmod(F.pmod(first, F.lit(bins)) + k * (bins / count), F.lit(bins)).cast("int").alias("bin")))
+
+    repeated = F.filter(terms, lambda t: t["weight"] > 1)
+    return F.concat(once, F.flatten(F.transform(repeated, layers)))
+
+
 def _log_uniforms(bits: Column, width: int) -> Column:
     """Logarithm of the product of two numbers between 0 and 1 drawn from the low bits of a hash."""
     mask = F.lit((1 << width) - 1)
@@ -65,17 +95,17 @@ def signatures(docs: DataFrame, keys: list[str], texts: list[str], shingle_words
     """
     own = [F.struct(F.lit(k).alias("which"), F.col(t).alias("text")) for k, t in enumerate(texts)]
     each = docs.select(*keys, F.explode(F.array(*own)).alias("own"))
-    terms = each.select(*keys, "own.which", F.explode_outer(weighted_shingles(F.col("own.text"), shingle_words))
-                        .alias("t")).select(*keys, "which", "t.*")
-    drawn = terms.select(*keys, "which", "term", F.ln("weight").alias("log_weight"),
+    terms = each.select(*keys, "own.which", F.explode_outer(_with(
+        weighted_shingles(F.col("own.text"), shingle_words), spread_weights)).alias("t")).select(*keys, "which", "t.*")
+    drawn = terms.select(*keys, "which", "bin", "term", F.ln("weight").alias("log_weight"),
                          F.xxhash64("term", F.lit(1)).alias("a"), F.xxhash64("term", F.lit(2)).alias("b"))
     shift = F.shiftrightunsigned("a", 42).cast("double") * 2.0 ** -22
-    sized = drawn.select(*keys, "which", "term", "b", "log_weight", (-_log_uniforms(F.col("a"), 21)).alias("shape"),
+    sized = drawn.select(*keys, "which", "bin", "term", "b", "log_weight", (-_log_uniforms(F.col("a"), 21)).alias("shape"),
                          shift.alias("shift"))
     sized = sized.withColumn("level", F.floor(F.col("log_weight") / F.col("shape") + F.col("shift")))
     rank = F.ln(-_log_uniforms(F.col("b"), 32)) - F.col("shape") * (F.col("level") - F.col("shift") + 1)
     sample = (F.col("term") + F.col("level") * 40503).bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
-    ranked = sized.select(*keys, "which", F.shiftrightunsigned("term", 64 - BIN_BITS).alias("bin"),
+    ranked = sized.select(*keys, "which", "bin",
                           (((rank + 96) * 2.0 ** 24).cast("long") * F.lit(1 << SAMPLE_BITS) + sample).alias("sample"))
     lowest = ranked.groupBy(*keys, "which", "bin").agg(F.min("sample").alias("sample"))
     value = F.col("bin") * F.lit(1 << SAMPLE_BITS) + F.col("sample").bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
