@@ -25,11 +25,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_BYTES = re.compile(r"[0-9A-Fa-f]{32,}")
 #: Keys in JSON and settings files have their line breaks, and sometimes slashes, escaped.
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?:\s|\\+[nr])*[A-Za-z-]+:[^\n\\]*)*)"
+                  r"((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END \1-----")
 _ESCAPE = re.compile(r"\\+(?:[nr]|(?=/))")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _SSH_MAGIC = b"openssh-key-v1\0"
+#: Object identifiers of password-based encryption start with one of these.
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _decoded(text: str) -> bytes:
@@ -61,10 +64,13 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is one DER sequence laid out as an RSA, EC or PKCS#8 private key."""
+    """Whether ``data`` is one DER sequence laid out as an RSA, EC or PKCS#8 private key, encrypted or not."""
     integer, octets, sequence, oid = 0x02, 0x04, 0x30, 0x06
     outer = _elements(data) if data[:1] == b"\x30" else None
     parts = _elements(outer[0][1]) if outer and len(outer) == 1 else None
+    if parts and [t for t, _ in parts] == [sequence, octets]:
+        scheme = _elements(parts[0][1])
+        return bool(scheme) and scheme[0][0] == oid and scheme[0][1].startswith(_PASSWORD_BASED)
     if not parts or parts[0][0] != integer or len(parts[0][1]) != 1:
         return False
     tags = [t for t, _ in parts]
@@ -85,6 +91,12 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and fields >= 6
 
 
+def is_encrypted_body(headers: str, data: bytes) -> bool:
+    """Whether a key's headers declare encryption and name a cipher, and ``data`` fills whole blocks of it."""
+    return "ENCRYPTED" in headers and re.search(r"DEK-Info:\s*[A-Z0-9-]+,[0-9A-Fa-f]+", headers) is not None \
+        and len(data) >= 64 and len(data) % 8 == 0
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first two of three parts are JSON objects and the first names an algorithm."""
     try:
@@ -109,8 +121,8 @@ def find_secrets(text: str) -> list[Span]:
             out.append(("private_key", *m.span()))
     if "-----BEGIN" in text:
         for m in _PEM.finditer(text):
-            data = _decoded(_ESCAPE.sub("", m[2]))
-            if is_der_key(data) or is_ssh_key(data):
+            data = _decoded(_ESCAPE.sub("", m[3]))
+            if is_der_key(data) or is_ssh_key(data) or is_encrypted_body(m[2], data):
                 out.append(("private_key", *m.span()))
     pems = [(s, e) for k, s, e in out if k == "private_key"]
     for m in _BASE64.finditer(text):
