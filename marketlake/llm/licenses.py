@@ -21,10 +21,33 @@ def _named(licence: str) -> str:
     return rf"({_UNDER}{licence}|(?<![^|])(this (work|file|text|document) is )?{licence}(?![^|]))"
 
 
+#: GNU licences by the word that tells them apart.
+_GNU = {"GPL": "gnu", "LGPL": "gnu (lesser|library)", "AGPL": "gnu affero"}
+
+
+def _gnu_sentences() -> dict[str, str]:
+    """References and grants of the GNU licences; the version is an identifier of its own where it is a clause."""
+    out = {}
+    for name, words in _GNU.items():
+        licence = rf"{words} general public license"
+        for version in ("2 1", "2", "3"):
+            out[f"{name}Ref{version.replace(' ', '.')}"] = _named(
+                rf"{licence},? (version|v) ?{version}( 0)?(?! [0-9])(,? or( at your option)?( any)? later( version)?)?")
+        out[f"{name}Grant"] = (rf"(this (program|library|file|software)|[a-z0-9 -]{{1,40}}?) is free software,? you can redistribute it "
+                               rf"and or modify it under the terms of the {licence} as published by the free software foundation")
+    return out
+
+
+#: Short names of licences, as tags in source files give them.
+TAGS = ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later",
+        "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later",
+        "AGPL-3.0-only", "AGPL-3.0-or-later", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "Unlicense")
+
 #: Normalised licence sentences as patterns: lower-case words.  A space also stands for the end of a sentence or line.
 SENTENCES = {
-    "ApacheTwo": r"(this (work|file|software|project) is )?licensed under the apache license,? version 2( 0)?"
-                 r"( the license)?",
+    **{f"Tag{tag}": f"spdx-license-identifier {tag.lower().replace('.', ' ')}(?!-)" for tag in TAGS},
+    "ApacheTwo": r"((this (work|file|software|project) is )?licensed under|(the )?[a-z ]{1,40}? licenses this file to you "
+                 r"under) the apache license,? version 2( 0)?( the license)?",
     "ApacheComply": r"you may not use this file except in compliance with the license",
     "ApacheCopy": r"you may obtain a copy of the license at",
     "AsIsBasis": r"unless required by applicable law or agreed to in writing,? software distributed under the license "
@@ -34,11 +57,16 @@ SENTENCES = {
     "MITGrant": r"permission is hereby granted,? free of charge,? to any person obtaining a copy of this software",
     "MITNotice": r"the above copyright notice and this permission notice shall be included in all copies",
     "MITWarranty": r"the software is provided as is,? without warranty of any kind",
-    "GPLRef": _named(r"gnu general public license,? (version|v) ?[0-9]+( [0-9]+)?( or later)?"),
-    "GPLGrant": r"this program is free software you can redistribute it and or modify it under the terms of the "
-                r"gnu general public license as published by the free software foundation",
-    "GPLHope": r"this program is distributed in the hope that it will be useful,? but without any warranty",
-    "GPLCopy": r"you should have received a copy of the gnu general public license along with this program",
+    **_gnu_sentences(),
+    "Version2.1": r"(either )?version 2 1 of the license",
+    "Version2": r"(either )?version 2 of the license",
+    "Version3": r"(either )?version 3 of the license",
+    "GNUHope": r"this (program|library|file|software) is distributed in the hope that it will be useful,? but without any "
+               r"warranty",
+    "GNUCopy": r"you should have received a copy of the gnu( lesser| library| affero)? general public license along with this "
+               r"(program|library|file|software)",
+    "ISCGrant": r"permission to use,? copy,? modify,? and( or)? distribute this software for any purpose with or without fee "
+                r"is hereby granted",
     "CCRef": _named(r"(cc|creative commons)[ -](by|attribution|zero|0)"
                     r"([ -](nc|sa|nd|noncommercial|sharealike|noderivatives))*( [0-9]+ [0-9]+)?( license)?"),
     "BSDRedistribute": r"redistribution and use in source and binary forms,? with or without modification,? "
@@ -54,16 +82,22 @@ SENTENCES = {
 
 #: A licence and the ordered sentence identifiers that give it; other licence sentences may follow, not intervene.
 RULES = (
+    *((tag, f"Tag{re.escape(tag)}") for tag in TAGS),
     ("Apache-2.0", "ApacheTwo(,ApacheComply)?(,ApacheCopy)?(,AsIsBasis)?(,LimitsClause)?"),
     ("MIT", "MITRef(,MITGrant)?(,MITNotice)?(,MITWarranty)?|MITGrant,MITNotice(,MITWarranty)?"),
-    ("GPL", "GPLRef|GPLGrant(,GPLHope)?(,GPLCopy)?"),
+    *((f"{name}-{version if '.' in version else version + '.0'}",
+       f"{name}Ref{re.escape(version)}|{name}Grant,Version{re.escape(version)}(,GNUHope)?(,GNUCopy)?")
+      for name in _GNU for version in ("2", "2.1", "3")),
+    *((name, f"{name}Grant(?!,Version)(,GNUHope)?(,GNUCopy)?") for name in _GNU),
     ("CC", "CCRef"),
+    ("ISC", "ISCGrant"),
     ("BSD-3-Clause", "BSDRedistribute,BSDSource,BSDBinary,BSDEndorse"),
     ("BSD-2-Clause", "BSDRedistribute,BSDSource,BSDBinary(?!,BSDEndorse)"),
     ("MPL-2.0", "MPLRef"),
     ("PublicDomain", "PublicDomain"),
-    ("Proprietary", "AllRights"),
 )
+#: Reported only where no other licence is found: licensed texts reserve all other rights too.
+RESERVED = ("Proprietary", "AllRights")
 
 #: A text without any of these has no licence sentence, so the patterns need not be tried.
 MARKERS = (r"(?i)licen|permission|copyright|warranty|redistribut|free\s+software|public\s+domain|rights\s+reserved"
@@ -100,8 +134,10 @@ def sentence_ids(text: Column) -> Column:
 def licenses(ids: Column) -> Column:
     """Names of the licences whose rules match somewhere in the sequence of sentence identifiers."""
     sequence = F.concat(F.lit(","), F.array_join(ids, ","), F.lit(","))
-    found = [F.when(sequence.rlike(f",({rule}),"), F.lit(name)) for name, rule in RULES]
-    return F.array_compact(F.array(*found))
+    found = F.array_distinct(F.array_compact(F.array(
+        *[F.when(sequence.rlike(f",({rule}),"), F.lit(name)) for name, rule in RULES])))
+    name, rule = RESERVED
+    return F.when((F.size(found) == 0) & sequence.rlike(f",{rule},"), F.array(F.lit(name))).otherwise(found)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", ids: str = "sentence_ids",
