@@ -32,6 +32,8 @@ CONTEXT_WORDS = 8
 MIN_CONTEXTS = 3
 #: Share of an entity's information that a word may give away.
 MAX_DISCLOSURE = 0.9
+#: Share of a word's uses that must lie near the entity, however rare the entity is in the corpus.
+MIN_SHARE = 0.3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -159,9 +161,12 @@ def _unrelated(mentions: DataFrame) -> DataFrame:
 
 
 def revealing_terms(mentions: DataFrame, words: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
-                    min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+                    min_contexts: int = MIN_CONTEXTS, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of ``entity`` and ``word`` where the word gives away more than ``max_disclosure`` of the entity.
 
+    An entity's information grows with the corpus, so that share alone would ask ever less of a word.  At
+    least ``min_share`` of the word's uses must lie near the entity as well.
+
     ``mentions`` has a row for each distinct text, entity and word near it, with ``copies`` of the text.
     ``words`` has the columns ``word`` and ``n``, its count in the corpus.
     """
@@ -174,8 +179,9 @@ def revealing_terms(mentions: DataFrame, words: DataFrame, max_disclosure: float
     total = words.agg(F.sum("n").alias("total"))
     informed = near.join(together, ["entity", "word"]).join(seen, "entity").join(words, "word").join(F.broadcast(total))
     entity_information = -F.log(F.least(F.col("seen") / F.col("total"), F.lit(0.5)))
-    shared_information = F.log(F.least(F.col("together") / F.col("n"), F.lit(1.0))) + entity_information
-    return informed.where(shared_information > max_disclosure * entity_information).select("entity", "word")
+    share = F.least(F.col("together") / F.col("n"), F.lit(1.0))
+    shared_information = F.log(share) + entity_information
+    return informed.where(share >= min_share).where(shared_information > max_disclosure * entity_information).select("entity", "word")
 
 
 def _word_counts(texts: DataFrame, text: str) -> DataFrame:
