@@ -55,8 +55,8 @@ def weighted_shingles(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colum
 def spread_weights(terms: Column) -> Column:
     """The terms' weights dealt out over the bins, as structs of ``term``, ``weight`` and ``bin``.
 
-    The first occurrence stays whole in the term's own bin.  The following 1, 2, 4, ... form layers of as many
-    parts, up to one for each bin.
+    The first occurrence stays whole in the term's own bin.  The following 1, 2, 4 and 8 form layers of as many
+    parts, and each layer beyond has a part in every bin.
     """
     bins = 1 << BIN_BITS
     once = F.transform(terms, lambda t: F.struct(t["term"].alias("term"), F.lit(1.0).alias("weight"),
@@ -68,7 +68,7 @@ def spread_weights(terms: Column) -> Column:
 
     def parts(t: Column, power: Column) -> Column:
         below = F.pow(F.lit(2.0), power)
-        count = F.least(below, F.lit(float(bins)))
+        count = F.when(below < 16, below).otherwise(float(bins))
         held = F.least(t["weight"] - below, below) / count
         first = F.xxhash64(t["term"], power)
         return F.transform(F.sequence(F.lit(0), count.cast("int") - 1), lambda k: F.struct(
