@@ -27,11 +27,13 @@ SPACE = "▁"
 _BYTES = -1
 _UNREACHED = -2
 _CHARACTERS = 0x110000
-_PAIR_SLOTS = 1 << 20
+_PAIR_SLOTS = 1 << 19
 #: Characters up to which parts are encoded together.
 LONG_PART = 64
+#: Parts that are encoded together; their lattices take a few megabytes.
+PARTS_AT_ONCE = 6000
 #: Encoded parts that a worker remembers from slice to slice, and as many again from before.
-CACHED = 60_000
+CACHED = 30_000
 
 
 def _parts_between_pieces(pieces: dict[str, int]) -> re.Pattern[str]:
@@ -92,13 +94,14 @@ class PieceTransducer:
         states = {s: k for k, s in enumerate(sorted(self.arcs, key=len))}
         self.state_piece = np.array([_BYTES if self.arcs[s] is None else self.arcs[s] for s in states], np.int64)
         self.first_state = np.full(_CHARACTERS, -1, np.int32)
-        steps = []
+        keys, ends = np.zeros(len(states), np.int64), np.zeros(len(states), np.int32)
         for text, state in states.items():
             if len(text) == 1:
                 self.first_state[ord(text)] = state
-            elif text[:-1] in states:
-                steps.append((states[text[:-1]] * _CHARACTERS + ord(text[-1]), state))
-        self.step_keys, self.step_states = np.array(sorted(steps), np.int64).reshape(-1, 2).T.copy()
+            before = states.get(text[:-1], -1)
+            keys[state], ends[state] = before * _CHARACTERS + ord(text[-1]), state
+        order = np.argsort(keys)
+        self.step_keys, self.step_states = keys[order], ends[order]
         #: Pairs of pieces looked up lately, each in the slot of its hash, and whether the second may follow the first.
         self.pair_slots = np.full(_PAIR_SLOTS, -1, np.int64)
         self.pair_allowed = np.zeros(_PAIR_SLOTS, bool)
@@ -303,8 +306,9 @@ class PieceTransducer:
         for part in new & self.older.keys():
             self.encoded[part] = self.older[part]
         new = [p for p in new if p not in self.encoded]
-        at_once = [p for p in new if len(p) <= LONG_PART] if self.merges else []
-        if at_once:
+        short = [p for p in new if len(p) <= LONG_PART] if self.merges else []
+        for first in range(0, len(short), PARTS_AT_ONCE):
+            at_once = short[first:first + PARTS_AT_ONCE]
             self.encoded.update(zip(at_once, self.shortest_paths(at_once)))
         for part in new:
             if self.encoded.get(part) is None:
