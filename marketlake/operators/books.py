@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from marketlake.config import BOOK_DEPTH_LEVELS
 from marketlake.functions.times import flatten_window, millis_to_timestamp, utc_day
+from marketlake.session import new_work_dir
 
 
 def _depth(side: Column, levels: int) -> Column:
@@ -128,6 +129,10 @@ def rebuild_order_books(books: DataFrame) -> DataFrame:
     last_snapshot = (msgs.where(snap).groupBy("exchange", "symbol")
                      .agg(F.max("_order").alias("_snap_order"))
                      .withColumnsRenamed({"exchange": "_m_ex", "symbol": "_m_sym"}))
+    # Written first, so that Spark knows how small it is and leaves the messages where they are.
+    path = new_work_dir(books.sparkSession, "last_snapshots")
+    last_snapshot.write.parquet(path)
+    last_snapshot = books.sparkSession.read.schema(last_snapshot.schema).parquet(path)
     current = (msgs.join(last_snapshot, (F.col("exchange") == F.col("_m_ex")) & (F.col("symbol") == F.col("_m_sym")))
                .where(F.col("_order") >= F.col("_snap_order")))
     sides = F.array(

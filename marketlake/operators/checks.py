@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.config import (FRESHNESS_THRESHOLD_SECONDS, LATE_ARRIVAL_MS, MAX_NULL_PERCENTAGE,
                                MIN_RECORDS_PER_BATCH)
 from marketlake.functions.scores import quality_score
 from marketlake.functions.times import millis_to_timestamp, utc_day, utc_floor
-from marketlake.operators.dedupe import TRADE_IDENTITY
+from marketlake.operators.dedupe import TRADE_IDENTITY, short_identity
 
 
 def null_rate_check(df: DataFrame, max_null_percentage: float = MAX_NULL_PERCENTAGE,
@@ -31,18 +31,23 @@ def null_rate_check(df: DataFrame, max_null_percentage: float = MAX_NULL_PERCENT
 
 
 def batch_size_check(trades: DataFrame, min_records: int = MIN_RECORDS_PER_BATCH) -> DataFrame:
-    """Rows per exchange and minute of arrival, every minute from first to last, gaps as 0."""
-    minute = utc_floor("kafka_timestamp", 60)
-    counts = trades.where(F.col("kafka_timestamp").isNotNull()).groupBy(
-        "exchange", minute.alias("minute_start")).agg(F.count(F.lit(1)).alias("_n"))
-    spans = counts.groupBy("exchange").agg(F.min("minute_start").alias("_lo"), F.max("minute_start").alias("_hi"))
-    calendar = spans.select(F.col("exchange").alias("_ex"),
-                            F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("_minute"))
-    filled = calendar.join(counts, (F.col("_ex") == F.col("exchange")) & (F.col("_minute") == F.col("minute_start")),
-                           "left")
-    rows = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return filled.select(F.col("_ex").alias("exchange"), F.col("_minute").alias("minute_start"), rows.alias("rows"),
-                         (rows >= min_records).alias("passed"))
+    """Rows per exchange and minute of arrival, every minute from first to last, gaps as 0.
+
+    Each minute with rows also stands for the empty ones up to the next, which is looked up within its
+    day; for a day's last minute it comes from a table of one row per exchange and day.
+    """
+    minute = F.floor(F.unix_seconds("kafka_timestamp") / 60)
+    counts = trades.where(F.col("kafka_timestamp").isNotNull()).groupBy("exchange", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("rows")).withColumn("day", F.floor(F.col("minute") / 1440))
+    days = counts.groupBy("exchange", "day").agg(F.min("minute").alias("first")).select(
+        "exchange", "day", F.lead("first").over(Window.partitionBy("exchange").orderBy("day")).alias("next_day"))
+    in_day = Window.partitionBy("exchange", "day").orderBy("minute")
+    placed = counts.withColumn("next", F.lead("minute").over(in_day)).join(days, ["exchange", "day"])
+    until = F.coalesce("next", "next_day", F.col("minute") + 1) - 1
+    filled = placed.select("exchange", "rows", F.posexplode(F.sequence("minute", until)).alias("gap", "minute"))
+    rows = F.when(F.col("gap") == 0, F.col("rows")).otherwise(0)
+    return filled.select("exchange", F.timestamp_seconds(F.col("minute") * 60).alias("minute_start"),
+                         rows.alias("rows"), (rows >= min_records).alias("passed"))
 
 
 def freshness_check(trades: DataFrame, threshold_seconds: float = FRESHNESS_THRESHOLD_SECONDS,
@@ -69,7 +74,7 @@ def data_quality_report(trades: DataFrame, late_ms: int = LATE_ARRIVAL_MS) -> Da
     lag = F.unix_millis("kafka_timestamp") - F.col("timestamp")
     score = quality_score(F.col("price"), F.col("volume"), F.col("symbol"), F.col("exchange"), F.col("timestamp"))
     flags = trades.select(
-        *TRADE_IDENTITY, utc_day("kafka_timestamp").alias("day"),
+        *short_identity(), utc_day("kafka_timestamp").alias("day"),
         (F.col("price").isNotNull() & F.col("volume").isNotNull() & F.col("symbol").isNotNull()).cast("int")
         .alias("_valid"),
         score.alias("_score"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that identify a trade delivery; broker and write times are left out,
@@ -22,6 +22,11 @@ def dedupe_trades(trades: DataFrame, identity: tuple[str, ...] = TRADE_IDENTITY)
             .select(*identity, "kafka_timestamp"))
 
 
+def short_identity() -> list[Column]:
+    """The identity columns with the raw message as a digest, for counting trades without moving their messages."""
+    return [F.sha2("raw_message", 256).alias(c) if c == "raw_message" else F.col(c) for c in TRADE_IDENTITY]
+
+
 def copies_per_trade(trades: DataFrame, keys: tuple[str, ...] = (),
                      identity: tuple[str, ...] = TRADE_IDENTITY) -> DataFrame:
     """Copy count of every distinct trade, with extra grouping ``keys`` first."""
@@ -31,7 +36,7 @@ def copies_per_trade(trades: DataFrame, keys: tuple[str, ...] = (),
 
 def duplicate_trade_report(trades: DataFrame) -> DataFrame:
     """Per exchange: rows, distinct trades, repeated rows and the largest copy count."""
-    groups = copies_per_trade(trades)
+    groups = copies_per_trade(trades.select(*short_identity()))
     return (groups.groupBy("exchange")
             .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_trades"),
                  F.max("copies").cast("bigint").alias("max_copies"))

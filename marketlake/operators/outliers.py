@@ -6,7 +6,7 @@ from itertools import count
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import OUTLIER_STD_THRESHOLD
@@ -58,14 +58,14 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
     Round ``r`` takes the mean and sample deviation of the group's rows not
     yet flagged and flags those beyond ``k`` deviations.  A row is therefore
     unflagged exactly when it lies within ``k`` deviations of every round's
-    mean, so the state is one small row per group holding the list of
-    (mean, deviation) pairs so far; the trade rows are scanned each round
+    mean, so the state is one small row per group holding the highest lower and the
+    lowest upper limit so far; the trade rows are scanned each round
     but never rewritten.  Each round is one aggregate over the rows joined
     with that group table:
 
     * ``n`` rows still unflagged, and their mean and deviation;
     * if ``n`` fell since the previous round, that round flagged something:
-      count it, and add the new pair if its deviation is positive;
+      count it, and narrow the limits if the new deviation is positive;
     * otherwise (or with a NULL or zero deviation) the group is settled.
 
     The input is written once to a work folder under the shared checkpoint
@@ -81,10 +81,9 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
     trades.write.parquet(f"{work}/input")
     trades = spark.read.parquet(f"{work}/input")
     x = F.col(column)
-    pair = "struct<mean:double,sd:double>"
     groups = (trades.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_prev"))
               .withColumns({"_n_prev": F.lit(None).cast("bigint"),
-                            "_pairs": F.array().cast(f"array<{pair}>"),
+                            "_low": F.lit(float("-inf")), "_high": F.lit(float("inf")),
                             "rounds": F.lit(0), "_active": F.lit(True)}))
     groups.write.parquet(f"{work}/groups-0")
     groups = spark.read.parquet(f"{work}/groups-0")
@@ -96,12 +95,11 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
             cond = term if cond is None else cond & term
         return g.select(*[F.col(c).alias(f"_g_{c}") for c in keys], *[c for c in g.columns if c not in keys]), cond
 
-    def clipped(pairs: Column) -> Column:
-        return F.exists(pairs, lambda p: F.abs(x - p["mean"]) > F.lit(k) * p["sd"])
+    clipped = (x < F.col("_low")) | (x > F.col("_high"))
 
     for i in count(1):
         active, cond = matches(groups.where("_active"))
-        joined = trades.join(active, cond).withColumn("_kept", F.when(~clipped(F.col("_pairs")), x))
+        joined = trades.join(active, cond).withColumn("_kept", F.when(~clipped, x))
         stats = joined.groupBy(*[f"_g_{c}" for c in keys]).agg(
             F.count("_kept").alias("_n"), F.avg("_kept").alias("_mean"), F.stddev_samp("_kept").alias("_sd"))
         stats = stats.select(*[F.col(f"_g_{c}").alias(f"_s_{c}") for c in keys], "_n", "_mean", "_sd")
@@ -113,18 +111,18 @@ def robust_price_outliers(trades: DataFrame, by: Sequence[str], k: float = OUTLI
         flagged_before = F.col("_n_prev").isNotNull() & (F.col("_n") < F.col("_n_prev"))
         first = F.col("_n_prev").isNull()
         goes_on = F.col("_active") & (first | flagged_before) & (F.col("_sd") > 0)
-        new_pair = F.struct(F.col("_mean").alias("mean"), F.col("_sd").alias("sd"))
+        margin = F.when(goes_on, F.lit(k) * F.col("_sd"))
         groups = step.select(
             *keys,
             F.when(F.col("_active"), F.col("_n")).otherwise(F.col("_n_prev")).alias("_n_prev"),
-            F.when(goes_on, F.concat(F.col("_pairs"), F.array(new_pair))).otherwise(F.col("_pairs")).alias("_pairs"),
+            F.greatest("_low", F.col("_mean") - margin).alias("_low"), F.least("_high", F.col("_mean") + margin).alias("_high"),
             (F.col("rounds") + F.when(F.col("_active") & flagged_before, 1).otherwise(0)).alias("rounds"),
             F.coalesce(goes_on, F.lit(False)).alias("_active"))
         groups.write.parquet(f"{work}/groups-{i}")
         groups = spark.read.parquet(f"{work}/groups-{i}")
         if groups.where("_active").limit(1).count() == 0:
             break
-    final, cond = matches(groups.select(*keys, "_pairs", "rounds"))
+    final, cond = matches(groups.select(*keys, "_low", "_high", "rounds"))
     out = trades.join(final, cond, "left")
-    return (out.withColumn("is_outlier", F.coalesce(clipped(F.col("_pairs")), F.lit(False)))
-            .drop("_pairs", *[f"_g_{c}" for c in keys]))
+    return (out.withColumn("is_outlier", F.coalesce(clipped, F.lit(False)))
+            .drop("_low", "_high", *[f"_g_{c}" for c in keys]))

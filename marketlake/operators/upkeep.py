@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.config import HISTORY_LIMIT, RETENTION_HOURS, ROWS_PER_FILE
+from marketlake.session import new_work_dir
 from marketlake.sources.tables import with_stored_keys
 
 
@@ -140,6 +141,24 @@ def _scaled(col: Column, lo: Column, hi: Column) -> Column:
     return F.coalesce(((col - lo) * F.lit(65535) / span).cast("bigint"), F.lit(0))
 
 
+def _text_ranks(values: DataFrame) -> DataFrame:
+    """Every distinct value of a text column with its rank ``_r`` from 0, NULL left out.
+
+    Values are sorted in ranges; a range starts behind the sizes of those before it, so no task sees them all.
+    """
+    spark, column = values.sparkSession, values.columns[0]
+    path = new_work_dir(spark, "text_ranks")
+    (values.where(F.col(column).isNotNull()).distinct().repartitionByRange(column)
+     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    ranges = spark.read.parquet(path)
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column)) - 1
+    return ranges.withColumn("_place", place).join(starts, "_range").select(
+        column, (F.col("_start") + F.col("_place")).alias("_r"))
+
+
 def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str], files: int | None = None,
                    rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite a table clustered on several columns at once (Z-order) into a new folder.
@@ -163,10 +182,9 @@ def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str], files: int
         dtype = dict(df.dtypes)[c]
         name = f"_z{i}"
         if dtype == "string":
-            ranks = (df.select(c).where(F.col(c).isNotNull()).distinct()
-                     .withColumn("_r", F.row_number().over(Window.orderBy(c)) - 1))
-            n = ranks.agg(F.max("_r")).scalar()
-            ranks = ranks.withColumn(name, _scaled(F.col("_r"), F.lit(0), n)).select(F.col(c).alias(f"_k{i}"), name)
+            ranks = _text_ranks(df.select(F.col(c).alias(f"_k{i}")))
+            n = ranks.agg(F.max("_r")).first()[0] or 0
+            ranks = ranks.select(f"_k{i}", _scaled(F.col("_r"), F.lit(0), F.lit(n)).alias(name))
             shaped = shaped.join(ranks, F.col(c) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
             shaped = shaped.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
         else:
