@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.config import ARBITRAGE_MIN_VOLUME, ARBITRAGE_THRESHOLD_PERCENT
 from marketlake.functions.symbols import with_standard_symbol
 from marketlake.operators import arbitrage as arb
-from marketlake.operators import depth
+from marketlake.operators import depth, routing
 from marketlake.operators.books import book_liquidity, full_books
 from marketlake.operators.cleaning import with_price_usd
 from marketlake.plans.inputs import load, silver_book_rows, silver_trade_rows
@@ -84,7 +84,20 @@ def eur_usd_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce(worthwhile, F.lit(False)).alias("is_opportunity"))
 
 
+def _full_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_standard_symbol(full_books(load(spark, tables_dir, "full_books")), load(spark, tables_dir, "symbol_aliases"))
+
+
 def executable_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of a pair could be bought on one exchange and sold on another at a profit, by both order books."""
-    books = with_standard_symbol(full_books(load(spark, tables_dir, "full_books")), load(spark, tables_dir, "symbol_aliases"))
-    return depth.executable_arbitrage(books, load(spark, tables_dir, "exchange_fees"))
+    return depth.executable_arbitrage(_full_books(spark, tables_dir), load(spark, tables_dir, "exchange_fees"))
+
+
+def arbitrage_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all executable arbitrage would have earned with a limited stock on each exchange."""
+    return routing.arbitrage_backtest(executable_arbitrage(spark, tables_dir))
+
+
+def order_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large purchases split over all exchanges, compared with each exchange alone."""
+    return routing.order_routing(_full_books(spark, tables_dir), load(spark, tables_dir, "exchange_fees"))

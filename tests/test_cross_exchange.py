@@ -10,6 +10,7 @@ import pytest
 
 from marketlake.operators.depth import executable_arbitrage
 from marketlake.operators.lead_lag import minute_returns, price_lead_lag
+from marketlake.operators.routing import arbitrage_backtest, order_routing
 
 EXCHANGES = ("binance", "coinbase", "kraken")
 FEES = {"binance": (0.1, 0.0), "coinbase": (0.2, 0.001), "kraken": (0.05, 0.0)}
@@ -63,6 +64,37 @@ def test_executable_arbitrage_equals_a_level_by_level_walk(spark):
         assert found[key] == pytest.approx(values)
 
 
+def test_backtest_trades_only_what_is_in_stock(spark):
+    rng = random.Random(9)
+    start, rows = datetime(2024, 1, 1), []
+    for k in range(300):
+        buy, sell = rng.sample(EXCHANGES, 2)
+        volume = rng.uniform(1, 60)
+        rows.append((rng.choice(["BTC/USD", "ETH/USD"]), start + timedelta(seconds=10 * k), buy, sell, volume, volume * 50, 1.5))
+    table = spark.createDataFrame(rows, "standard_symbol string, window_start timestamp, buy_exchange string, "
+                                        "sell_exchange string, volume double, buy_value double, net_profit_percent double")
+    found = {(r.standard_symbol, r.window_start): r for r in arbitrage_backtest(table.repartition(5)).collect()}
+    stock, total = defaultdict(lambda: 100.0), defaultdict(float)
+    for symbol, when, buy, sell, volume, value, percent in rows:
+        traded = min(volume, stock[symbol, sell])
+        stock[symbol, sell] -= traded
+        stock[symbol, buy] += traded
+        total[symbol] += value * percent / 100 * traded / volume
+        r = found[symbol, when]
+        assert (r.traded, r.sell_stock, r.buy_stock, r.total_profit) == pytest.approx(
+            (traded, stock[symbol, sell], stock[symbol, buy], total[symbol]))
+    assert len(found) == 300 and any(r.traded == 0 for r in found.values())
+
+
+def test_an_order_takes_the_cheapest_asks_fees_included(spark):
+    rows = [("a", "X", 0, 1, [], [(101.0, 1.0), (100.0, 1.0)]), ("b", "X", 0, 2, [], [(100.0, 1.0), (None, 5.0)]), ("c", "X", 0, 3, [], None)]
+    fees = spark.createDataFrame([("a", 0.0, 0.0), ("b", 0.5, 0.0)], "exchange string, taker double, withdrawal double")
+    found = {(r.order_value, r.exchange): (r.volume, r.cost, r.single_volume)
+             for r in order_routing(spark.createDataFrame(rows, BOOK), fees, [150.25, 201.0, 400.0]).collect()}
+    assert found == {(150.25, "a"): pytest.approx((1.0, 100.0, 1 + 50.25 / 101)), (150.25, "b"): (pytest.approx(0.5), pytest.approx(50.25), None),
+                     (201.0, "a"): pytest.approx((1 + 0.5 / 101, 100.5, 2.0)), (201.0, "b"): (pytest.approx(1.0), pytest.approx(100.5), None)}
+
+
 def test_lead_lag_equals_a_direct_calculation(spark):
     rng = random.Random(7)
     start = datetime(2024, 1, 1, 22)
