@@ -20,15 +20,30 @@ def _stands_alone(text: Column) -> Column:
     return F.coalesce(F.get_json_object(listed, "$[1]") == _END, F.lit(False))
 
 
+def object_fields(text: Column) -> Column:
+    """Keys and values of a JSON object, as an array of structs; of a repeated key, the last value."""
+    fields = F.from_json(text, "map<string,variant>", _STRICT)
+    return F.transform(F.array_distinct(F.map_keys(fields)), lambda key: F.struct(
+        key.alias("key"), F.element_at(F.filter(F.map_entries(fields), lambda entry: entry["key"] == key), -1)["value"].alias("value")))
+
+
+def kind_of(value: Column) -> Column:
+    """Kind of a JSON value: text, integer, fraction (also an exponent), boolean, null, array or object."""
+    schema = F.schema_of_variant(value)
+    return (F.when(schema.isNull() | (schema == "VOID"), "null").when(schema == "STRING", "text")
+            .when(schema == "BOOLEAN", "boolean").when(schema.startswith("ARRAY"), "array")
+            .when(schema.startswith("OBJECT"), "object")
+            # Integers that do not fit into a long are held as decimals of 19 digits or more.
+            .when((schema == "BIGINT") | schema.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer").otherwise("fraction"))
+
+
 def parse_whole(text: Column) -> Column:
     """The JSON value that makes up the whole text, as a variant; NULL if there is none.
 
     Variants cannot hold a key twice.  Where an object repeats a key, the last value counts; where an
     object inside it does, the value is NULL although the text is valid (``is_json``).
     """
-    fields = F.from_json(text, "map<string,variant>", _STRICT)
-    last = F.transform(F.array_distinct(F.map_keys(fields)), lambda key: F.struct(key, F.element_at(F.filter(
-        F.map_entries(fields), lambda entry: entry["key"] == key), -1)["value"]))
+    last = object_fields(text)
     return F.when(_stands_alone(text), F.coalesce(F.try_parse_json(text), F.to_variant_object(F.map_from_entries(last))))
 
 

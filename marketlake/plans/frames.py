@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import new_work_dir
+from marketlake.sources import drift
 from marketlake.sources import frames as fr
 from marketlake.sources import messages as msg
 from marketlake.plans.inputs import load
@@ -62,3 +63,8 @@ def parse_book_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_ticker_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze tickers parsed from raw-ticker log records."""
     return msg.parse_ticker_messages(load(spark, tables_dir, "log_records"))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that each exchange's log messages carry, compared with the declared schemas."""
+    return drift.schema_drift(load(spark, tables_dir, "log_records"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import upkeep
 from marketlake.session import new_work_dir
 from marketlake.sources import frames, messages
+from marketlake.sources.drift import schema_drift
 
 
 def test_text_around_a_json_value_is_malformed(spark):
@@ -87,3 +88,16 @@ def test_values_of_the_wrong_kind_are_unreadable(spark, wrong):
         (None, None, None, millis)}
     quote = frames.decode_spread_frames(table).first()
     assert (quote.symbol, quote.bid, quote.ask, quote.timestamp, quote.bid_volume) == (None, None, None, millis, None)
+
+
+def test_drift_names_fields_that_parsing_would_lose(spark):
+    values = ['{"exchange":"a","price":1,"side":null,"extra":1.0}', '{"exchange":"a","price":"1","extra":{"x":1},"extra":2}',
+              '{"exchange":5,"price":1e3,"trade_id":12345678901234567890}', "[1]", '{"price":1} x']
+    rows = schema_drift(spark.createDataFrame([("raw-trades", v) for v in values] + [("other", values[0])], "topic string, value string"))
+    found = {(r.exchange, r.field, r.kind): (r.messages, r.outcome) for r in rows.collect()}
+    assert {k: v for k, v in found.items() if k[1] in ("price", "side", "extra", "trade_id", "exchange")} == {
+        ("a", "price", "integer"): (1, "read"), ("a", "price", "text"): (1, "unreadable"), (None, "price", "fraction"): (1, "read"),
+        ("a", "side", "null"): (1, "empty"), ("a", "side", "absent"): (1, "empty"), (None, "side", "absent"): (1, "empty"),
+        ("a", "extra", "fraction"): (1, "undeclared"), ("a", "extra", "integer"): (1, "undeclared"),
+        ("a", "trade_id", "absent"): (2, "empty"), (None, "trade_id", "integer"): (1, "read"),
+        ("a", "exchange", "text"): (2, "read"), (None, "exchange", "integer"): (1, "unreadable")}
