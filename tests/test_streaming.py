@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from marketlake.operators import arbitrage as arb
+from marketlake.operators.books import book_liquidity, full_books
+from marketlake.operators.cleaning import silver_books
 from marketlake.plans import streams
 from marketlake.plans.inputs import silver_trade_rows
 from marketlake.session import new_work_dir
@@ -190,3 +192,15 @@ def test_live_streams_go_on_where_the_history_ends(spark, sf001):
                     ("A/USD", 60): (2, 4.0), ("A/USD", 90): (2, 4.0), ("A/USD", 120): (1, 7.0),
                     ("A/USD", 150): (1, 7.0)}
     assert layers.read_gold(spark, root, "liquidity").count() == 0
+
+
+def test_handover_writes_every_gold_table_from_both_phases(spark, data_root):
+    folder, root = os.path.join(data_root, "sf0.001"), new_work_dir(spark, "test_handover")
+    streams.fill_and_follow(spark, folder, root, "2024-03-05T00:00:00Z")
+    aliases = spark.read.parquet(table_path(folder, "symbol_aliases"))
+    expected = book_liquidity(full_books(silver_books(spark.read.parquet(table_path(folder, "books")), aliases)))
+    liquidity = layers.read_gold(spark, root, "liquidity")
+    assert same_rows(liquidity.collect(), expected.select(*liquidity.columns).collect())
+    for table in ("vwap", "volume"):
+        ends = layers.read_gold(spark, root, table).agg(F.min("window_end"), F.max("window_end")).first()
+        assert ends[0] < datetime(2024, 3, 5) < ends[1]
